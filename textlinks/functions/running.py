@@ -1,0 +1,65 @@
+"""Running totals over very long ordered partitions, without one task per key.
+
+A plain window ``partitionBy(key).orderBy(pos)`` sends every row of a key to a
+single task, which breaks when one key (one crawl file, say) holds a large
+share of the data. Here the order is cut into fixed-size blocks: a first
+aggregation gives one row per (key, block), the running total over blocks is
+taken on those few rows, and the final window runs per (key, block), so no
+task ever holds more than one block of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK_ROWS = 4096
+
+
+def preceding_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    sums: dict[str, str] | None = None,
+    maxes: dict[str, str] | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add, for each row, aggregates over the rows of its key strictly before it.
+
+    ``order`` must be a whole-number column unique within each key. ``sums``
+    maps an input column to the output column holding the sum over preceding
+    rows (0 when none); ``maxes`` likewise gives the maximum (NULL when none).
+    """
+    sums = sums or {}
+    maxes = maxes or {}
+    keys = list(keys)
+    blk = "_block"
+    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
+
+    per_block = blocked.groupBy(*keys, blk).agg(
+        *[F.sum(c).alias(f"_bs_{c}") for c in sums],
+        *[F.max(c).alias(f"_bm_{c}") for c in maxes],
+    )
+    before_block = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    block_base = per_block.select(
+        *keys,
+        blk,
+        *[F.coalesce(F.sum(f"_bs_{c}").over(before_block), F.lit(0)).alias(f"_base_{c}") for c in sums],
+        *[F.max(f"_bm_{c}").over(before_block).alias(f"_basemax_{c}") for c in maxes],
+    )
+
+    before_row = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = blocked.select(
+        "*",
+        *[F.coalesce(F.sum(c).over(before_row), F.lit(0)).alias(f"_in_{c}") for c in sums],
+        *[F.max(c).over(before_row).alias(f"_inmax_{c}") for c in maxes],
+    )
+    joined = inner.join(block_base, [*keys, blk])
+    out = joined.select(
+        *[F.col(c) for c in df.columns],
+        *[(F.col(f"_base_{c}") + F.col(f"_in_{c}")).alias(o) for c, o in sums.items()],
+        *[F.coalesce(F.col(f"_inmax_{c}"), F.col(f"_basemax_{c}")).alias(o) for c, o in maxes.items()],
+    )
+    return out

@@ -1,0 +1,184 @@
+"""Reference SQL (DuckDB dialect) stating what the crawl-side queries return.
+
+Each constant is one self-contained query over views named after the tables
+(``wet_records``, ``gazetteer_lines``, ...). The tests run them in DuckDB on
+the same Parquet files and compare with the Spark jobs. They are written for
+clarity, not speed: the file text of a segment is built whole here, which the
+Spark jobs never do.
+"""
+
+from __future__ import annotations
+
+_CRLF2 = "chr(13) || chr(10) || chr(13) || chr(10)"
+
+# Pieces of every crawl file: the segment's rows joined in record order and
+# cut at every literal 'WARC/1.0'.
+_PIECES = """
+files AS (
+  SELECT segment, string_agg(content, '' ORDER BY record_no) AS txt
+  FROM wet_records GROUP BY segment
+),
+parts AS (SELECT segment, string_split(txt, 'WARC/1.0') AS p FROM files),
+pieces AS (
+  SELECT segment, CAST(generate_subscripts(p, 1) - 1 AS BIGINT) AS piece_no, unnest(p) AS text
+  FROM parts
+),
+hosted AS (
+  SELECT segment, piece_no, text,
+         nullif(regexp_extract(text, 'WARC-Target-URI: https?://([a-z0-9.]*)/', 1), '') AS host
+  FROM pieces
+)"""
+
+_DICTIONARY = """
+dict_fields AS (
+  SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM gazetteer_lines
+),
+dictionary AS (
+  SELECT DISTINCT lower(regexp_replace(f[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS entity
+  FROM dict_fields WHERE len(f) >= 2
+)"""
+
+_TOKENS = "list_transform(list_filter(string_split_regex({src}, '[^A-Za-z0-9_]+'), lambda x: x <> ''), lambda x: lower(x))"
+
+
+def _header(name: str, text: str = "text") -> str:
+    block = f"split_part({text}, {_CRLF2}, 1)"
+    pattern = f"'(?m)^{name}: ([^\\r\\n]*)'"
+    return f"CASE WHEN regexp_matches({block}, '(?m)^{name}: ') THEN regexp_extract({block}, {pattern}, 1) END"
+
+
+def _day(text: str = "text") -> str:
+    v = _header("WARC-Date", text)
+    return (
+        f"CASE WHEN regexp_full_match(coalesce({v}, ''), '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
+        f"THEN TRY_CAST(substr({v}, 1, 10) AS DATE) END"
+    )
+
+
+def _mentions(scope: str = "text") -> str:
+    return f"""
+docs AS (
+  SELECT sha256(text) AS doc_key, host, {_day()} AS day, {scope} AS scope
+  FROM hosted WHERE contains(host, '.au')
+),
+mentions AS (
+  SELECT DISTINCT doc_key, host, day, entity
+  FROM (SELECT doc_key, host, day, unnest({_TOKENS.format(src='scope')}) AS entity FROM docs) t
+  JOIN dictionary USING (entity)
+),
+sets AS (
+  SELECT doc_key, list_sort(list(DISTINCT entity)) AS entities, count(DISTINCT entity) AS n FROM mentions GROUP BY doc_key
+),
+doc_pairs AS (
+  SELECT DISTINCT a.doc_key, a.entity AS src, b.entity AS dst
+  FROM mentions a JOIN mentions b ON a.doc_key = b.doc_key AND a.entity < b.entity
+),
+edges AS (
+  SELECT src, dst, count(*) AS doc_count, 2 * count(*) AS weight FROM doc_pairs GROUP BY src, dst
+)"""
+
+
+SCAN_WET_RECORDS = f"WITH {_PIECES} SELECT segment, piece_no, text FROM pieces"
+
+CORPUS_COUNTS = f"""WITH {_PIECES}
+SELECT count(*) AS records, count(*) FILTER (WHERE contains(host, '.au')) AS passing FROM hosted"""
+
+CORPUS_COUNTS_BY_SEGMENT = f"""WITH {_PIECES}
+SELECT segment, count(*) AS records, count(*) FILTER (WHERE contains(host, '.au')) AS passing
+FROM hosted GROUP BY segment"""
+
+EXTRACT_DOMAIN = f"WITH {_PIECES} SELECT segment, piece_no, host FROM hosted"
+
+FILTER_DOMAIN = f"WITH {_PIECES} SELECT segment, piece_no, host FROM hosted WHERE contains(host, '.au')"
+
+UNPARSED_HOST_RECORDS = f"""WITH {_PIECES},
+pages AS (
+  SELECT segment, piece_no, host, {_header('WARC-Target-URI')} AS uri
+  FROM hosted WHERE regexp_matches(text, '(?m)^WARC-Type: conversion\\r?$')
+)
+SELECT segment, piece_no, uri, CASE WHEN uri IS NULL THEN 'no_uri' ELSE 'unparsed' END AS reason
+FROM pages WHERE host IS NULL"""
+
+EXACT_DUPLICATE_RECORDS = f"""WITH {_PIECES}
+SELECT min({{'s': segment, 'p': piece_no}}).s AS segment, min({{'s': segment, 'p': piece_no}}).p AS piece_no,
+       count(*) AS copies, count(DISTINCT segment) AS segments
+FROM pieces WHERE text <> '' GROUP BY text HAVING count(*) >= 2"""
+
+MIRRORED_BODIES = f"""WITH {_PIECES},
+pages AS (
+  SELECT {_header('WARC-Target-URI')} AS url,
+         regexp_replace(substr(text, strpos(text, {_CRLF2}) + 4), '[\\r\\n]+$', '') AS body
+  FROM pieces WHERE contains(text, 'WARC-Type: conversion') AND strpos(text, {_CRLF2}) > 0
+)
+SELECT body, count(DISTINCT url) AS urls, count(*) AS pages
+FROM pages WHERE body <> '' GROUP BY body HAVING count(DISTINCT url) >= 2"""
+
+HOST_PAGE_COUNTS = f"""WITH {_PIECES}
+SELECT host, count(*) AS pieces, count(DISTINCT text) AS documents, contains(host, '.au') AS passes
+FROM hosted WHERE host IS NOT NULL GROUP BY host"""
+
+LOAD_DICTIONARY = f"WITH {_DICTIONARY} SELECT entity FROM dictionary"
+
+TOKENIZE_RECORDS = f"""WITH {_PIECES},
+toks AS (SELECT segment, piece_no, {_TOKENS.format(src='text')} AS t FROM pieces)
+SELECT segment, piece_no, CAST(generate_subscripts(t, 1) - 1 AS BIGINT) AS position, unnest(t) AS token FROM toks"""
+
+MATCH_DICTIONARY = f"""WITH {_PIECES}, {_DICTIONARY},
+toks AS (SELECT segment, piece_no, unnest({_TOKENS.format(src='text')}) AS entity FROM pieces)
+SELECT DISTINCT segment, piece_no, entity FROM toks JOIN dictionary USING (entity)"""
+
+MULTIWORD_ENTITY_MENTIONS = f"""WITH {_PIECES}, {_DICTIONARY},
+toks AS (SELECT segment, piece_no, {_TOKENS.format(src='text')} AS t FROM pieces),
+pos AS (SELECT segment, piece_no, t, generate_subscripts(t, 1) AS i FROM toks),
+grams AS (
+  SELECT segment, piece_no, t[i] AS entity FROM pos
+  UNION ALL SELECT segment, piece_no, t[i] || ' ' || t[i + 1] FROM pos WHERE i + 1 <= len(t)
+  UNION ALL SELECT segment, piece_no, t[i] || ' ' || t[i + 1] || ' ' || t[i + 2] FROM pos WHERE i + 2 <= len(t)
+)
+SELECT DISTINCT segment, piece_no, entity FROM grams JOIN dictionary USING (entity)"""
+
+ENTITIES_PER_DOCUMENT = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT doc_key, entities, CAST(n AS INTEGER) AS n_entities FROM sets"""
+
+DOCUMENT_ENTITY_PAIRS = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT doc_key, src, dst FROM doc_pairs"""
+
+COOCCURRENCE_EDGES = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT src, dst, doc_count, weight FROM edges"""
+
+BODY_ONLY_COOCCURRENCE = f"""WITH {_PIECES}, {_DICTIONARY},
+{_mentions(f"CASE WHEN strpos(text, {_CRLF2}) > 0 THEN substr(text, strpos(text, {_CRLF2}) + 4) END")}
+SELECT src, dst, doc_count, weight FROM edges"""
+
+ENTITY_DOCUMENT_FREQUENCY = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT entity, count(DISTINCT doc_key) AS documents, count(DISTINCT host) AS hosts FROM mentions GROUP BY entity"""
+
+ENTITY_MENTIONS_BY_HOST = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT host, entity, count(DISTINCT doc_key) AS documents FROM mentions GROUP BY host, entity"""
+
+ENTITY_DAILY_MENTIONS = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT day, entity, count(DISTINCT doc_key) AS documents FROM mentions WHERE day IS NOT NULL GROUP BY day, entity"""
+
+ADJACENCY_LISTS = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}
+SELECT src, list_sort(list(DISTINCT dst)) AS neighbors FROM edges GROUP BY src"""
+
+VERTEX_DEGREES = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+sides AS (
+  SELECT src AS vertex, dst AS neighbor, doc_count, true AS as_src FROM edges
+  UNION ALL SELECT dst, src, doc_count, false FROM edges
+)
+SELECT vertex, count(DISTINCT neighbor) AS degree, count(*) FILTER (WHERE as_src) AS out_degree,
+       sum(doc_count) AS strength
+FROM sides GROUP BY vertex"""
+
+HEAVIEST_EDGES = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+ranked AS (SELECT *, rank() OVER (ORDER BY doc_count DESC) AS rank FROM edges)
+SELECT src, dst, doc_count, weight, CAST(rank AS BIGINT) AS rank FROM ranked WHERE rank <= 100"""
+
+TOP_NEIGHBORS_PER_ENTITY = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+sides AS (
+  SELECT src AS vertex, dst AS neighbor, doc_count FROM edges
+  UNION ALL SELECT dst, src, doc_count FROM edges
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY vertex ORDER BY doc_count DESC) AS rank FROM sides)
+SELECT vertex, neighbor, doc_count, CAST(rank AS BIGINT) AS rank FROM ranked WHERE rank <= 10"""
