@@ -193,7 +193,7 @@ def record_problems(records: DataFrame) -> DataFrame:
     staged = staged.withColumn("_body_trim", body)
     date_line = r"(?m)^WARC-Date: \d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
     length_ok = F.col("_has_length") & (
-        F.try_cast(F.col("_declared"), "long") == F.octet_length(F.coalesce(F.col("_body_trim"), F.lit("")))
+        F.col("_declared").try_cast("long") == F.octet_length(F.coalesce(F.col("_body_trim"), F.lit("")))
     )
     checks = [
         ("bad_date", ~F.col("_head").rlike(date_line)),

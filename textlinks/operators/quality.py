@@ -40,7 +40,7 @@ def validate_gazetteer_lines(lines: DataFrame) -> DataFrame:
 
     def bad(i: int, kind: str) -> Column:
         v = raw(i)
-        return v.isNotNull() & (v != "") & F.try_cast(v, kind).isNull()
+        return v.isNotNull() & (v != "") & v.try_cast(kind).isNull()
 
     def empty(i: int) -> Column:
         return raw(i).isNull() | (raw(i) == "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import corpus, entities, graph, layers, quality, regions, search
+from ..operators import approx, corpus, entities, graph, layers, quality, regions, search
 from ..session import work_path
 from ..sources import crawl, gazetteer, geojson, saved
 from . import jobs
@@ -187,10 +187,22 @@ def crawl_cooccurrence_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_request(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Start and target of the earliest stored request with a target (lower-cased)."""
-    req = table(spark, tables_dir, "search_requests").filter(F.col("target_name").isNotNull())
-    row = req.orderBy("request_id").select("start_name", "target_name").first()
-    return (row[0].lower(), row[1].lower()) if row else ("", "")
+    """Names of the earliest stored request whose two names are saved-graph vertices.
+
+    Names are lower-cased. Falls back to the earliest request with a target
+    when no request names two vertices.
+    """
+    _, _, vertices = saved_search_graph(spark, tables_dir)
+    req = (
+        table(spark, tables_dir, "search_requests")
+        .filter(F.col("target_name").isNotNull())
+        .select("request_id", F.lower("start_name").alias("s"), F.lower("target_name").alias("t"))
+    )
+    known = req.join(vertices.withColumnRenamed("vertex", "s"), "s", "left_semi").join(
+        vertices.withColumnRenamed("vertex", "t"), "t", "left_semi"
+    )
+    row = known.orderBy("request_id").select("s", "t").first() or req.orderBy("request_id").select("s", "t").first()
+    return (row[0], row[1]) if row else ("", "")
 
 
 def crawl_to_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,3 +411,22 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_separation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
     return search.sampled_separation_histogram(edges, vertices, fraction=0.25)
+
+
+# Approximate summaries.
+
+
+def approx_entity_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_entity_distinct_hosts(mentions(spark, tables_dir))
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_weight_quantiles(rectified(spark, tables_dir))
+
+
+def approx_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_entities(mentions(spark, tables_dir))
+
+
+def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_documents(pieces(spark, tables_dir))

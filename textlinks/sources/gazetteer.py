@@ -73,9 +73,9 @@ def scan_gazetteer(lines: DataFrame, line: str = "line", line_no: str = "line_no
     def field(i: int, name: str):
         raw = F.nullif(F.get(F.col("f"), i), F.lit(""))
         if name in DOUBLE_FIELDS:
-            return F.try_cast(raw, "double").alias(name)
+            return raw.try_cast("double").alias(name)
         if name in LONG_FIELDS:
-            return F.try_cast(raw, "long").alias(name)
+            return raw.try_cast("long").alias(name)
         if name == "city":
             return F.lower(raw).alias(name)
         return raw.alias(name)
