@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +46,21 @@ def build_crawl_graph(
     """
     spark = pieces.sparkSession
     out = out_dir.rstrip("/")
-    counts = corpus.corpus_counts(pieces.select("text"), fragment).first()
+    # One pass over the crawl: every piece is flagged, and only the text of
+    # passing pieces (a small share of a crawl) is kept for the graph.
+    flagged = (
+        corpus.with_passing(pieces.select("text"), fragment)
+        .select("passes", F.when(F.col("passes"), F.col("text")).alias("text"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("passes")).alias("passing")
+    ).first()
     dictionary = gazetteer.load_dictionary(dictionary_lines)
-    sets = entities.entity_sets(entities.document_mentions(pieces, dictionary, fragment))
+    passing = flagged.filter(F.col("passes")).select("text")
+    sets = entities.entity_sets(entities.document_mentions(passing, dictionary, fragment))
     graph.cooccurrence_edges(sets).write.mode("overwrite").parquet(f"{out}/edges.parquet")
+    flagged.unpersist()
     edges = spark.read.parquet(f"{out}/edges.parquet")
     saved.write_edge_lines(edges, f"{out}/edges")
     saved.write_adjacency_lines(graph.adjacency_lists(edges), f"{out}/adjacency")

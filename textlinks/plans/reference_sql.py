@@ -182,3 +182,167 @@ sides AS (
 ),
 ranked AS (SELECT *, rank() OVER (PARTITION BY vertex ORDER BY doc_count DESC) AS rank FROM sides)
 SELECT vertex, neighbor, doc_count, CAST(rank AS BIGINT) AS rank FROM ranked WHERE rank <= 10"""
+
+
+# Gazetteer rows, the last row per city, and the saved map graph.
+_GAZETTEER = """
+gaz_raw AS (
+  SELECT line_no, string_split(line, ',') AS f FROM gazetteer_lines WHERE NOT regexp_matches(line, '^\\s*$')
+),
+gazetteer AS (
+  SELECT line_no, lower(nullif(f[1], '')) AS city,
+         TRY_CAST(nullif(f[2], '') AS DOUBLE) AS lat, TRY_CAST(nullif(f[3], '') AS DOUBLE) AS lng,
+         nullif(f[4], '') AS country, nullif(f[5], '') AS iso2, nullif(f[6], '') AS admin,
+         nullif(f[7], '') AS capital,
+         TRY_CAST(nullif(f[8], '') AS BIGINT) AS population, TRY_CAST(nullif(f[9], '') AS BIGINT) AS population_proper
+  FROM gaz_raw
+),
+attrs AS (
+  SELECT city, lat, lng, population, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY line_no DESC) AS rn FROM gazetteer WHERE city IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+_GRAPH = """
+graph AS (
+  SELECT src, dst, weight, line_id FROM (
+    SELECT least(src, dst) AS src, greatest(src, dst) AS dst, weight, line_id,
+           row_number() OVER (PARTITION BY least(src, dst), greatest(src, dst) ORDER BY line_id DESC) AS rn
+    FROM saved_edges WHERE weight IS NOT NULL
+  ) WHERE rn = 1
+),
+verts AS (SELECT src AS vertex FROM graph UNION SELECT dst FROM graph),
+enriched AS (
+  SELECT v.vertex, a.lat, a.lng, a.population FROM verts v LEFT JOIN attrs a ON a.city = v.vertex
+),
+scaled AS (
+  SELECT src, dst, weight,
+         CASE WHEN max(weight) OVER () = min(weight) OVER () THEN NULL
+              ELSE (weight - min(weight) OVER ()) / CAST(max(weight) OVER () - min(weight) OVER () AS DOUBLE) END AS scaled
+  FROM graph
+),
+rect AS (
+  SELECT src, dst, weight, sqrt(CASE WHEN scaled > 0.25 THEN scaled ELSE 0.001 END) AS transformed FROM scaled
+)"""
+
+SCAN_GAZETTEER = f"WITH {_GAZETTEER} SELECT * FROM gazetteer"
+
+ATTRIBUTE_LOOKUP = f"WITH {_GAZETTEER} SELECT * FROM attrs"
+
+GAZETTEER_DUPLICATE_NAMES = f"""WITH {_GAZETTEER}
+SELECT city, count(*) AS lines, list_sort(list(line_no)) AS line_nos, max(line_no) AS winning_line_no
+FROM gazetteer WHERE city IS NOT NULL GROUP BY city HAVING count(*) >= 2"""
+
+UNDIRECTED_GRAPH = f"WITH {_GAZETTEER}, {_GRAPH} SELECT * FROM graph"
+
+ENRICH_VERTICES = f"WITH {_GAZETTEER}, {_GRAPH} SELECT * FROM enriched"
+
+VERTICES_MISSING_ATTRIBUTES = f"""WITH {_GAZETTEER}, {_GRAPH},
+ends AS (SELECT src AS vertex, line_id FROM graph UNION SELECT dst, line_id FROM graph)
+SELECT vertex, count(*) AS edges FROM ends WHERE vertex NOT IN (SELECT city FROM attrs) GROUP BY vertex"""
+
+INDUCED_SUBGRAPH = f"""WITH {_GAZETTEER}, {_GRAPH},
+kept AS (SELECT vertex, population FROM enriched WHERE population IS NULL OR population >= 500000),
+inner_edges AS (
+  SELECT src, dst FROM graph
+  WHERE src <> dst AND src IN (SELECT vertex FROM kept) AND dst IN (SELECT vertex FROM kept)
+),
+ends AS (SELECT src AS vertex FROM inner_edges UNION ALL SELECT dst FROM inner_edges)
+SELECT k.vertex, k.population, (SELECT count(*) FROM ends e WHERE e.vertex = k.vertex) AS degree FROM kept k"""
+
+MINMAX_WEIGHTS = f"WITH {_GAZETTEER}, {_GRAPH} SELECT src, dst, weight, scaled FROM scaled"
+
+RECTIFY_WEIGHTS = f"WITH {_GAZETTEER}, {_GRAPH} SELECT src, dst, weight, transformed FROM rect"
+
+WEIGHT_BOX_STATS = f"""WITH {_GAZETTEER}, {_GRAPH},
+q AS (
+  SELECT count(*) AS n, quantile_cont(transformed, 0.25) AS q1, quantile_cont(transformed, 0.5) AS median,
+         quantile_cont(transformed, 0.75) AS q3 FROM rect
+),
+w AS (
+  SELECT q.*, (SELECT min(transformed) FROM rect WHERE transformed >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         (SELECT max(transformed) FROM rect WHERE transformed <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM q
+)
+SELECT n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM rect WHERE transformed < whisker_low OR transformed > whisker_high) AS outliers
+FROM w"""
+
+WEIGHT_HISTOGRAM = f"""WITH {_GAZETTEER}, {_GRAPH},
+st AS (
+  SELECT count(*) AS n, min(transformed) AS mn, max(transformed) AS mx,
+         2 * (quantile_cont(transformed, 0.75) - quantile_cont(transformed, 0.25)) / pow(count(*), 1.0 / 3.0) AS h
+  FROM rect
+),
+nb AS (
+  SELECT *, CAST(CASE WHEN n < 2 OR mx = mn THEN 1
+                      ELSE least(CASE WHEN h = 0 THEN floor(sqrt(n)) ELSE ceil((mx - mn) / h) END, 50) END AS INTEGER) AS b
+  FROM st
+),
+bins AS (
+  SELECT CAST(i AS INTEGER) AS bin, b, mn + (i - 1) * ((mx - mn) / b) AS lo,
+         CASE WHEN i = b THEN mx ELSE mn + i * ((mx - mn) / b) END AS hi
+  FROM nb, range(1, b + 1) t(i)
+)
+SELECT bin, lo, hi,
+       (SELECT count(*) FROM rect WHERE transformed >= lo AND (transformed < hi OR (bin = b AND transformed <= hi))) AS count
+FROM bins"""
+
+VERTEX_LAYER = f"""WITH {_GAZETTEER}, {_GRAPH}
+SELECT vertex, lng, lat, population / 1000.0 AS size, (population IS NULL OR population >= 500000) AS labelled
+FROM enriched"""
+
+EDGE_LAYER = f"""WITH {_GAZETTEER}, {_GRAPH}
+SELECT r.src, r.dst, s.lng AS src_lng, s.lat AS src_lat, d.lng AS dst_lng, d.lat AS dst_lat,
+       r.weight AS color_value, 4 * r.transformed AS width
+FROM rect r LEFT JOIN enriched s ON s.vertex = r.src LEFT JOIN enriched d ON d.vertex = r.dst"""
+
+EDGES_TO_MAP_TABLES = EDGE_LAYER
+
+# Saved adjacency lines and searches on them. The registered searches start
+# from the earliest request whose lower-cased names are both vertices.
+_ADJACENCY = """
+adj_fields AS (
+  SELECT line_id, regexp_split_to_array(regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '[ \\t\\r\\n]+') AS f
+  FROM adjacency_lines WHERE regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> ''
+),
+adj_edges AS (SELECT DISTINCT f[1] AS src, unnest(f[2:]) AS dst FROM adj_fields),
+adj_verts AS (SELECT f[1] AS vertex FROM adj_fields UNION SELECT dst FROM adj_edges),
+req AS (
+  SELECT lower(start_name) AS s, lower(target_name) AS t FROM search_requests
+  WHERE target_name IS NOT NULL AND lower(start_name) IN (SELECT vertex FROM adj_verts)
+    AND lower(target_name) IN (SELECT vertex FROM adj_verts)
+  ORDER BY request_id LIMIT 1
+)"""
+
+SCAN_ADJACENCY = f"""WITH {_ADJACENCY}
+SELECT f[1] AS src, list_sort(list_distinct(flatten(list(f[2:])))) AS neighbors FROM adj_fields GROUP BY f[1]"""
+
+BFS_DISTANCES = f"""WITH RECURSIVE {_ADJACENCY[1:]},
+walk(vertex, hops) AS (
+  SELECT s, 0 FROM req
+  UNION SELECT e.dst, w.hops + 1 FROM walk w JOIN adj_edges e ON e.src = w.vertex WHERE w.hops < 21
+)
+SELECT vertex, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY vertex"""
+
+ALL_PAIRS_SEPARATION = f"""WITH RECURSIVE {_ADJACENCY[1:]},
+walk(source, vertex, hops) AS (
+  SELECT vertex, vertex, 0 FROM adj_verts
+  UNION SELECT w.source, e.dst, w.hops + 1 FROM walk w JOIN adj_edges e ON e.src = w.vertex WHERE w.hops < 21
+),
+best AS (SELECT source, vertex AS target, min(hops) AS hops FROM walk GROUP BY source, vertex)
+SELECT source, target, CAST(hops AS INTEGER) AS hops, CAST(hops - 1 AS INTEGER) AS separation
+FROM best WHERE source <> target"""
+
+SEPARATION_HISTOGRAM = f"""WITH RECURSIVE {_ADJACENCY[1:]},
+walk(source, vertex, hops) AS (
+  SELECT vertex, vertex, 0 FROM adj_verts
+  UNION SELECT w.source, e.dst, w.hops + 1 FROM walk w JOIN adj_edges e ON e.src = w.vertex WHERE w.hops < 21
+),
+best AS (SELECT source, vertex AS target, min(hops) AS hops FROM walk GROUP BY source, vertex),
+per AS (SELECT CAST(hops AS INTEGER) AS hops, count(*) AS pairs FROM best WHERE source <> target GROUP BY hops),
+n AS (SELECT count(*) AS n FROM adj_verts)
+SELECT hops, pairs FROM per
+UNION ALL
+SELECT NULL, n * (n - 1) - (SELECT coalesce(sum(pairs), 0) FROM per) FROM n
+WHERE n * (n - 1) - (SELECT coalesce(sum(pairs), 0) FROM per) > 0"""

@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.running import preceding_totals
-from ..functions.text import RECORD_MARKER, count_literal, split_literal
+from ..functions.text import RECORD_MARKER, split_literal
+
+# Records per block of a file; bounds the rows one task orders.
+BLOCK_ROWS = 4096
 
 PIECE_COLUMNS = ["segment", "piece_no", "text"]
 
@@ -37,9 +39,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     Columns: path, text (the whole decoded content, line ends kept).
     """
     df = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     )
     return df.select(_relative_path(F.col("file_path"), path).alias("path"), "text")
@@ -63,12 +63,11 @@ def read_crawl_pieces(spark: SparkSession, path: str) -> DataFrame:
     pieces of each file without holding a whole file in memory, and plain
     files are split across tasks. Columns: segment (the file path), text.
     Pieces carry no number here; use :func:`record_pieces` when positions
-    are needed.
+    are needed. Like the original job's string split, an empty piece after a
+    marker that ends the file is not produced.
     """
     return (
-        spark.read.option("lineSep", RECORD_MARKER)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.text(path, lineSep=RECORD_MARKER, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("segment"), F.col("value").alias("text"))
     )
 
@@ -86,6 +85,7 @@ def record_pieces(
     segment: str = "segment",
     order: str = "record_no",
     content: str = "content",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Cut a table of delivered crawl records into the pieces of its files.
 
@@ -93,104 +93,72 @@ def record_pieces(
     ``order``, a row delivered twice counting twice (copies must be equal).
     Returns segment, piece_no (0-based position in the file) and text.
 
-    Plan: duplicates are folded into a count with one aggregation (the only
-    shuffle of the text); marker counts give each record the number of the
-    first piece it starts, through block-wise running totals over narrow rows;
-    each row's fragments are then numbered in place. A fragment before the
-    first marker of a row continues the previous piece: such fragments are
-    rare, are gathered per owning record and joined back on the partitioning
-    the rows already have.
+    Plan: the text is shuffled once, by (segment, block of ``block_rows``
+    records), so no task holds more than one block of a file however large
+    the file is. Within a block a window numbers the markers of the rows
+    before each row; a running total over the (few) per-block marker counts
+    gives each block its offset. Each row's fragments are then numbered in
+    place. A fragment before the first marker of a row continues the piece
+    open before it; only the pieces that may need such a tail (those ending
+    a row that is followed by a continuation, or ending a block) go through
+    a join with the gathered tails, and every other piece passes straight on.
     """
-    recs = (
-        records.select(
-            F.col(segment).alias("segment"),
-            F.col(order).cast("long").alias("record_no"),
-            F.col(content).alias("content"),
-        )
-        .groupBy("segment", "record_no")
-        .agg(F.count(F.lit(1)).alias("copies"), F.first("content").alias("content"))
+    rows = records.select(
+        F.col(segment).alias("segment"),
+        F.col(order).cast("long").alias("record_no"),
+        F.col(content).alias("content"),
+    ).withColumn("block", F.floor(F.col("record_no") / F.lit(block_rows)))
+    split = rows.repartition("segment", "block").select(
+        "segment", "block", "record_no", split_literal(F.col("content"), RECORD_MARKER).alias("frags")
     )
-
-    narrow = recs.select(
-        "segment",
-        "record_no",
-        "copies",
-        count_literal(F.col("content"), RECORD_MARKER).alias("markers"),
-    ).select(
-        "segment",
-        "record_no",
-        (F.col("copies") * F.col("markers")).alias("started"),
-        F.when(F.col("markers") > 0, F.col("record_no")).alias("marked_record"),
-    )
-    offsets = preceding_totals(
-        narrow,
-        ["segment"],
-        "record_no",
-        sums={"started": "base"},
-        maxes={"marked_record": "prev_marked"},
-    ).select("segment", "record_no", "base", "prev_marked")
-
-    rows = recs.join(offsets, ["segment", "record_no"])
-    frags = rows.select(
-        "segment",
-        "record_no",
-        "base",
-        "prev_marked",
-        "copies",
-        split_literal(F.col("content"), RECORD_MARKER).alias("frags"),
-    ).select(
+    split = split.select(
         "*",
         (F.size("frags") - 1).alias("markers"),
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
+        (F.col("frags")[0] != F.lit("")).alias("has_tail"),
+    )
+    in_order = Window.partitionBy("segment", "block").orderBy("record_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    staged = split.select(
+        "*",
+        F.coalesce(F.sum("markers").over(before), F.lit(0)).alias("in_block"),
+        F.lead("has_tail", 1).over(in_order).alias("next_has_tail"),
     )
-    numbered = frags.select(
+    per_block = staged.groupBy("segment", "block").agg(F.sum("markers").alias("block_markers"))
+    blocks_before = Window.partitionBy("segment").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_base = per_block.select(
+        "segment", "block", F.coalesce(F.sum("block_markers").over(blocks_before), F.lit(0)).alias("base")
+    )
+    numbered = staged.join(block_base, ["segment", "block"]).select(
         "segment",
         "record_no",
-        "copy",
         "markers",
-        "prev_marked",
-        (F.col("base") + F.col("copy") * F.col("markers")).alias("first_no"),
+        "next_has_tail",
+        (F.col("base") + F.col("in_block")).alias("first_no"),
         F.posexplode("frags").alias("pos", "text"),
-    ).withColumn("piece_no", F.col("first_no") + F.col("pos"))
-
-    heads = numbered.filter(F.col("pos") >= 1).select("segment", "record_no", "piece_no", "text")
-    # Fragment 0 of a row continues the piece open before it: the previous copy
-    # of the same record when the record has markers, else the last earlier
-    # record with a marker (or the lead piece when there is none).
-    conts = numbered.filter((F.col("pos") == 0) & (F.col("text") != "")).select(
-        "segment",
-        F.when((F.col("copy") > 0) & (F.col("markers") > 0), F.col("record_no"))
-        .otherwise(F.col("prev_marked"))
-        .alias("owner"),
-        "piece_no",
-        F.struct("record_no", "copy", "text").alias("part"),
     )
-    cont_text = conts.groupBy("segment", "owner", "piece_no").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["text"]), "").alias("tail")
+    numbered = numbered.withColumn("piece_no", F.col("first_no") + F.col("pos"))
+
+    heads = numbered.filter(F.col("pos") >= 1)
+    # The last piece of a row may continue into the next row; at a block end
+    # the next row is not visible, so such pieces take the slow path too.
+    may_continue = (F.col("pos") == F.col("markers")) & F.coalesce(F.col("next_has_tail"), F.lit(True))
+    settled = heads.filter(~may_continue).select("segment", "piece_no", "text")
+    open_heads = heads.filter(may_continue).select("segment", "piece_no", "text")
+    leads = per_block.select("segment").distinct().select(
+        "segment", F.lit(0).cast("long").alias("piece_no"), F.lit("").alias("text")
     )
-    cont_by_owner = cont_text.filter(F.col("owner").isNotNull()).groupBy("segment", "owner").agg(
-        F.map_from_entries(F.collect_list(F.struct("piece_no", "tail"))).alias("tails")
-    )
-    joined = heads.join(
-        cont_by_owner,
-        (heads["segment"] == cont_by_owner["segment"]) & (heads["record_no"] == cont_by_owner["owner"]),
-        "left",
-    )
-    body_pieces = joined.select(
-        heads["segment"],
-        heads["piece_no"],
-        F.concat(heads["text"], F.coalesce(F.element_at(F.col("tails"), heads["piece_no"]), F.lit(""))).alias(
-            "text"
-        ),
-    )
-
-    lead_tail = cont_text.filter(F.col("owner").isNull()).select(
-        "segment", F.col("tail").alias("lead_tail")
+    tails = (
+        numbered.filter((F.col("pos") == 0) & (F.col("text") != ""))
+        .groupBy("segment", "piece_no")
+        .agg(
+            F.array_join(
+                F.transform(F.sort_array(F.collect_list(F.struct("record_no", "text"))), lambda p: p["text"]), ""
+            ).alias("tail")
+        )
     )
-    leads = (
-        offsets.select("segment")
-        .distinct()
-        .join(lead_tail, "segment", "left")
-        .select("segment", F.lit(0).cast("long").alias("piece_no"), F.coalesce("lead_tail", F.lit("")).alias("text"))
+    completed = (
+        open_heads.unionByName(leads)
+        .join(tails, ["segment", "piece_no"], "left")
+        .select("segment", "piece_no", F.concat("text", F.coalesce("tail", F.lit(""))).alias("text"))
     )
-    return body_pieces.unionByName(leads)
+    return settled.unionByName(completed)
