@@ -346,3 +346,102 @@ SELECT hops, pairs FROM per
 UNION ALL
 SELECT NULL, n * (n - 1) - (SELECT coalesce(sum(pairs), 0) FROM per) FROM n
 WHERE n * (n - 1) - (SELECT coalesce(sum(pairs), 0) FROM per) > 0"""
+
+
+# Line checks; codes are listed in sorted order.
+VALIDATE_GAZETTEER_LINES = """WITH f AS (
+  SELECT line_no, regexp_matches(line, '^\\s*$') AS blank, string_split(line, ',') AS f FROM gazetteer_lines
+),
+k AS (SELECT *, lower(regexp_replace(f[1], '^\\s+|\\s+$', '', 'g')) AS key FROM f),
+uses AS (SELECT key, count(*) AS uses FROM k WHERE NOT blank GROUP BY key),
+c AS (
+  SELECT line_no, list_filter([
+    CASE WHEN (coalesce(f[2], '') <> '' AND TRY_CAST(f[2] AS DOUBLE) IS NULL)
+           OR (coalesce(f[3], '') <> '' AND TRY_CAST(f[3] AS DOUBLE) IS NULL)
+           OR (coalesce(f[8], '') <> '' AND TRY_CAST(f[8] AS DOUBLE) IS NULL)
+           OR (coalesce(f[9], '') <> '' AND TRY_CAST(f[9] AS DOUBLE) IS NULL) THEN 'bad_number' END,
+    CASE WHEN blank THEN 'blank' END,
+    CASE WHEN regexp_replace(f[1], '^\\s+|\\s+$', '', 'g') = '' THEN 'empty_name' END,
+    CASE WHEN len(f) <> 9 THEN 'field_count' END,
+    CASE WHEN coalesce(f[2], '') = '' OR coalesce(f[3], '') = '' THEN 'no_coordinates' END,
+    CASE WHEN coalesce(f[8], '') = '' THEN 'no_population' END,
+    CASE WHEN f[1] <> regexp_replace(f[1], '^\\s+|\\s+$', '', 'g') THEN 'padded_name' END,
+    CASE WHEN NOT blank AND u.uses > 1 THEN 'repeated_name' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM k LEFT JOIN uses u USING (key)
+)
+SELECT line_no, problems FROM c WHERE len(problems) > 0"""
+
+VALIDATE_SAVED_EDGES = f"""WITH {_GAZETTEER},
+p AS (
+  SELECT *, count(*) OVER (PARTITION BY least(src, dst), greatest(src, dst)) AS uses FROM saved_edges
+),
+c AS (
+  SELECT line_id, list_filter([
+    CASE WHEN weight IS NULL THEN 'null_weight' END,
+    CASE WHEN weight <= 0 THEN 'non_positive_weight' END,
+    CASE WHEN src <> lower(src) OR dst <> lower(dst) THEN 'not_lower_case' END,
+    CASE WHEN weight % 2 <> 0 THEN 'odd_weight' END,
+    CASE WHEN uses > 1 THEN 'repeated_pair' END,
+    CASE WHEN src > dst THEN 'reversed' END,
+    CASE WHEN src = dst THEN 'self_loop' END,
+    CASE WHEN src NOT IN (SELECT city FROM attrs) OR dst NOT IN (SELECT city FROM attrs) THEN 'unknown_vertex' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM p
+)
+SELECT line_id, problems FROM c WHERE len(problems) > 0"""
+
+VALIDATE_ADJACENCY_LINES = """WITH t AS (
+  SELECT line_id, line, regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS core,
+         min(line_id) OVER (PARTITION BY line) AS first_id
+  FROM adjacency_lines
+),
+f AS (
+  SELECT *, CASE WHEN core = '' THEN NULL ELSE regexp_split_to_array(core, '[ \\t\\r\\n]+') END AS f FROM t
+),
+v AS (SELECT *, f[1] AS vertex, coalesce(f[2:], []) AS ns FROM f),
+c AS (
+  SELECT line_id, vertex, list_filter([
+    CASE WHEN len(list_filter(ns, lambda n: n < vertex)) > 0 THEN 'backward' END,
+    CASE WHEN vertex IS NULL THEN 'blank' END,
+    CASE WHEN line_id > first_id THEN 'duplicate_line' END,
+    CASE WHEN vertex IS NOT NULL AND len(ns) = 0 THEN 'no_neighbors' END,
+    CASE WHEN regexp_matches(line, '^[ \\t\\r\\n]|[ \\t\\r\\n]$') THEN 'padded' END,
+    CASE WHEN len(list_distinct(ns)) < len(ns) THEN 'repeat_neighbor' END,
+    CASE WHEN list_contains(ns, vertex) THEN 'self_loop' END,
+    CASE WHEN contains(line, chr(9)) THEN 'tab' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM v
+)
+SELECT line_id, vertex, problems FROM c WHERE len(problems) > 0"""
+
+VALIDATE_WET_RECORDS = f"""WITH r AS (
+  SELECT segment, record_no, any_value(content) AS content, count(*) AS copies
+  FROM wet_records GROUP BY segment, record_no
+),
+h AS (
+  SELECT *, split_part(content, {_CRLF2}, 1) AS head,
+         CASE WHEN strpos(content, {_CRLF2}) > 0 THEN substr(content, strpos(content, {_CRLF2}) + 4) END AS body
+  FROM r
+),
+b AS (
+  SELECT *, CASE WHEN ends_with(body, {_CRLF2}) THEN substr(body, 1, length(body) - 4) ELSE body END AS body_trim,
+         {_header('WARC-Type', 'content')} AS warc_type,
+         {_header('Content-Length', 'content')} AS declared
+  FROM h
+),
+c AS (
+  SELECT segment, CAST(record_no AS INTEGER) AS record_no, warc_type, list_filter([
+    CASE WHEN NOT regexp_matches(head, '(?m)^WARC-Date: \\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z\\r?$') THEN 'bad_date' END,
+    CASE WHEN declared IS NULL OR TRY_CAST(declared AS BIGINT) IS NULL
+           OR TRY_CAST(declared AS BIGINT) <> strlen(coalesce(body_trim, '')) THEN 'length_mismatch' END,
+    CASE WHEN contains(coalesce(body, ''), 'WARC/1.0') THEN 'marker_in_body' END,
+    CASE WHEN body IS NULL THEN 'no_blank_line' END,
+    CASE WHEN NOT starts_with(content, 'WARC/1.0' || chr(13) || chr(10)) THEN 'no_marker' END,
+    CASE WHEN NOT regexp_matches(head, '(?m)^WARC-Type: ') THEN 'no_type' END,
+    CASE WHEN coalesce(warc_type, '') = 'conversion' AND NOT regexp_matches(head, '(?m)^WARC-Target-URI: ') THEN 'no_uri' END,
+    CASE WHEN copies > 1 THEN 'repeated' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM b
+)
+SELECT * FROM c WHERE len(problems) > 0"""
