@@ -23,7 +23,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import RECORD_MARKER, split_literal
+from ..functions.text import RECORD_MARKER, count_literal, split_literal
+from ..session import checkpoint_dir
 
 # Records per block of a file; bounds the rows one task orders.
 BLOCK_ROWS = 4096
@@ -93,72 +94,112 @@ def record_pieces(
     ``order``, a row delivered twice counting twice (copies must be equal).
     Returns segment, piece_no (0-based position in the file) and text.
 
-    Plan: the text is shuffled once, by (segment, block of ``block_rows``
-    records), so no task holds more than one block of a file however large
-    the file is. Within a block a window numbers the markers of the rows
-    before each row; a running total over the (few) per-block marker counts
-    gives each block its offset. Each row's fragments are then numbered in
-    place. A fragment before the first marker of a row continues the piece
-    open before it; only the pieces that may need such a tail (those ending
-    a row that is followed by a continuation, or ending a block) go through
-    a join with the gathered tails, and every other piece passes straight on.
+    Plan: a file's rows are grouped into blocks of ``block_rows`` records, so
+    no task ever holds more than one block of a file, however large the file.
+
+    * A narrow pass reads the text once without shuffling it: it counts the
+      markers of each row and keeps only the rare *continuation* fragments
+      (text before the first marker of a row that does not start with one).
+      It is summarised to one row per block and checkpointed to the session's
+      checkpoint folder (this runs a Spark job when the frame is built).
+      Running totals over rows of a block, and over the few rows per block,
+      give every row the number of the first piece it starts and tell which
+      piece (and block) each continuation extends.
+    * The main pass shuffles the text once, by (segment, block), numbers each
+      row's pieces with a window, and appends continuations through a join on
+      (segment, block), which keeps that partitioning, so the text is not
+      shuffled again.
     """
     rows = records.select(
         F.col(segment).alias("segment"),
         F.col(order).cast("long").alias("record_no"),
         F.col(content).alias("content"),
     ).withColumn("block", F.floor(F.col("record_no") / F.lit(block_rows)))
+
+    # Narrow pass: marker counts per row and the rare continuation fragments,
+    # summarised to one row per block and checkpointed (a small table).
+    checkpoint_dir(records.sparkSession)
+    starts = F.col("content").startswith(RECORD_MARKER)
+    narrow = rows.select(
+        "segment",
+        "block",
+        "record_no",
+        count_literal(F.col("content"), RECORD_MARKER).alias("markers"),
+        F.when(~starts, F.substring_index(F.col("content"), RECORD_MARKER, 1)).alias("lead_text"),
+    )
+    rows_before = Window.partitionBy("segment", "block").orderBy("record_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    counted = narrow.select("*", F.coalesce(F.sum("markers").over(rows_before), F.lit(0)).alias("in_block"))
+    summary = (
+        counted.groupBy("segment", "block")
+        .agg(
+            F.sum("markers").alias("block_markers"),
+            F.collect_list(
+                F.when(F.col("lead_text") != "", F.struct("record_no", "in_block", "lead_text"))
+            ).alias("conts"),
+        )
+        .checkpoint()
+    )
+    blocks_before = Window.partitionBy("segment").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_info = summary.select(
+        "segment",
+        "block",
+        "conts",
+        F.coalesce(F.sum("block_markers").over(blocks_before), F.lit(0)).alias("base"),
+        F.max(F.when(F.col("block_markers") > 0, F.col("block"))).over(blocks_before).alias("prev_marked_block"),
+    )
+    conts = block_info.select(
+        "segment", "block", "base", "prev_marked_block", F.explode("conts").alias("c")
+    ).select(
+        "segment",
+        (F.col("base") + F.col("c.in_block")).alias("piece_no"),
+        F.when(F.col("c.in_block") > 0, F.col("block")).otherwise(F.col("prev_marked_block")).alias("owner"),
+        F.struct(F.col("c.record_no").alias("record_no"), F.col("c.lead_text").alias("lead_text")).alias("part"),
+    )
+    tails = conts.groupBy("segment", "owner", "piece_no").agg(
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list("part")), lambda p: p["lead_text"]), ""
+        ).alias("tail")
+    )
+    tails_by_block = (
+        tails.filter(F.col("owner").isNotNull())
+        .groupBy("segment", F.col("owner").alias("block"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("piece_no", "tail"))).alias("tails"))
+    )
+
+    # Main pass: the one shuffle of the text.
     split = rows.repartition("segment", "block").select(
         "segment", "block", "record_no", split_literal(F.col("content"), RECORD_MARKER).alias("frags")
     )
-    split = split.select(
-        "*",
-        (F.size("frags") - 1).alias("markers"),
-        (F.col("frags")[0] != F.lit("")).alias("has_tail"),
+    in_order = Window.partitionBy("segment", "block").orderBy("record_no").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    in_order = Window.partitionBy("segment", "block").orderBy("record_no")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     staged = split.select(
-        "*",
-        F.coalesce(F.sum("markers").over(before), F.lit(0)).alias("in_block"),
-        F.lead("has_tail", 1).over(in_order).alias("next_has_tail"),
+        "*", F.coalesce(F.sum(F.size("frags") - 1).over(in_order), F.lit(0)).alias("in_block")
     )
-    per_block = staged.groupBy("segment", "block").agg(F.sum("markers").alias("block_markers"))
-    blocks_before = Window.partitionBy("segment").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_base = per_block.select(
-        "segment", "block", F.coalesce(F.sum("block_markers").over(blocks_before), F.lit(0)).alias("base")
+    placed = staged.join(block_info.select("segment", "block", "base"), ["segment", "block"]).join(
+        tails_by_block, ["segment", "block"], "left"
     )
-    numbered = staged.join(block_base, ["segment", "block"]).select(
+    heads = placed.select(
         "segment",
-        "record_no",
-        "markers",
-        "next_has_tail",
         (F.col("base") + F.col("in_block")).alias("first_no"),
+        "tails",
         F.posexplode("frags").alias("pos", "text"),
+    ).filter(F.col("pos") >= 1)
+    piece_no = F.col("first_no") + F.col("pos")
+    pieces = heads.select(
+        "segment",
+        piece_no.alias("piece_no"),
+        F.concat("text", F.coalesce(F.element_at(F.col("tails"), piece_no), F.lit(""))).alias("text"),
     )
-    numbered = numbered.withColumn("piece_no", F.col("first_no") + F.col("pos"))
-
-    heads = numbered.filter(F.col("pos") >= 1)
-    # The last piece of a row may continue into the next row; at a block end
-    # the next row is not visible, so such pieces take the slow path too.
-    may_continue = (F.col("pos") == F.col("markers")) & F.coalesce(F.col("next_has_tail"), F.lit(True))
-    settled = heads.filter(~may_continue).select("segment", "piece_no", "text")
-    open_heads = heads.filter(may_continue).select("segment", "piece_no", "text")
-    leads = per_block.select("segment").distinct().select(
-        "segment", F.lit(0).cast("long").alias("piece_no"), F.lit("").alias("text")
-    )
-    tails = (
-        numbered.filter((F.col("pos") == 0) & (F.col("text") != ""))
-        .groupBy("segment", "piece_no")
-        .agg(
-            F.array_join(
-                F.transform(F.sort_array(F.collect_list(F.struct("record_no", "text"))), lambda p: p["text"]), ""
-            ).alias("tail")
-        )
-    )
-    completed = (
-        open_heads.unionByName(leads)
-        .join(tails, ["segment", "piece_no"], "left")
-        .select("segment", "piece_no", F.concat("text", F.coalesce("tail", F.lit(""))).alias("text"))
+
+    lead_tails = tails.filter(F.col("owner").isNull()).select("segment", F.col("tail").alias("lead"))
+    leads = (
+        block_info.filter(F.col("base") == 0)
+        .select("segment")
+        .distinct()
+        .join(lead_tails, "segment", "left")
+        .select("segment", F.lit(0).cast("long").alias("piece_no"), F.coalesce("lead", F.lit("")).alias("text"))
     )
-    return settled.unionByName(completed)
+    return pieces.unionByName(leads)
