@@ -95,11 +95,12 @@ def crawl_day(value: Column) -> Column:
 def word_tokens(text: Column) -> Column:
     """Array of lower-cased word tokens, in text order, with no empty token.
 
-    Splitting happens before lower-casing, so characters outside ASCII (the
-    Kelvin sign included) always separate tokens.
+    Every separator run becomes one space before lower-casing, so characters
+    outside ASCII (the Kelvin sign included) always separate tokens and never
+    turn into letters. Built from code-generated string functions only.
     """
-    raw = F.filter(F.split(text, TOKEN_SEPARATOR, -1), lambda t: t != F.lit(""))
-    return F.transform(raw, lambda t: F.lower(t))
+    spaced = F.trim(F.lower(F.regexp_replace(text, TOKEN_SEPARATOR, " ")))
+    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
 def trim_control(col: Column) -> Column:

@@ -35,20 +35,19 @@ def match_dictionary(pieces: DataFrame, dictionary: DataFrame) -> DataFrame:
     return hits.select("segment", "piece_no", "entity").distinct()
 
 
-def _ngrams(tokens, n: int):
-    """Array of the space-joined runs of ``n`` consecutive tokens."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - n),
-        lambda i: F.array_join(F.slice(tokens, i + 1, n), " "),
-    )
-
-
 def mention_terms(tokens, max_words: int = MAX_WORDS):
-    """Single tokens plus runs of 2..``max_words`` tokens (repeats included)."""
-    grams = [tokens] + [
-        F.when(F.size(tokens) >= n, _ngrams(tokens, n)).otherwise(F.array().cast("array<string>"))
-        for n in range(2, max_words + 1)
-    ]
+    """Single tokens plus runs of 2..``max_words`` consecutive tokens joined by spaces.
+
+    Each longer run is built from the previous one with one element-wise
+    ``zip_with``, so the cost is linear in the number of tokens.
+    """
+    grams = [tokens]
+    run = tokens
+    for n in range(2, max_words + 1):
+        later = F.slice(tokens, n, F.greatest(F.size(tokens), F.lit(1)))
+        # zip_with pads the shorter side with NULL, and concat of a NULL is NULL.
+        run = F.zip_with(run, later, lambda a, b: F.concat(a, F.lit(" "), b))
+        grams.append(F.filter(run, lambda g: g.isNotNull()))
     return F.concat(*grams)
 
 

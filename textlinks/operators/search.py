@@ -42,29 +42,35 @@ def bfs_levels(
     seeds: DataFrame,
     max_hops: int = DEFAULT_MAX_HOPS,
     stop_at: str | None = None,
+    keys: tuple[str, ...] = (),
 ) -> list[DataFrame]:
-    """Levels of a multi-source BFS: list of (source, vertex, hops) frames.
-
-    ``seeds`` has columns source and vertex (normally equal). Level r holds
-    the pairs first reached after r edges. The search stops after
-    ``max_hops`` rounds, when a level is empty, or, for a single-source
-    search, once ``stop_at`` has been reached.
+    """Levels of a multi-source BFS: list of (source, *keys, vertex, hops) frames.
+
+    ``seeds`` has columns source, vertex (normally equal) and ``keys``;
+    ``edges`` has src, dst and the same ``keys``, so several graphs (say,
+    directed and undirected) are searched in one pass, each seed following
+    only the edges with its own key values. Level r holds the pairs first
+    reached after r edges. The search stops after ``max_hops`` rounds, when a
+    level is empty, or, for a single-source search, once ``stop_at`` has been
+    reached.
     """
     checkpoint_dir(edges.sparkSession)
-    adj = edges.select(F.col("src").alias("vertex"), "dst")
-    level = seeds.select("source", "vertex").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    keys = tuple(keys)
+    ident = ["source", *keys, "vertex"]
+    adj = edges.select(*keys, F.col("src").alias("vertex"), "dst")
+    level = seeds.select(*ident).distinct().withColumn("hops", F.lit(0)).checkpoint()
     levels = [level]
     if level.isEmpty():
         return levels
     if stop_at is not None and not level.filter(F.col("vertex") == stop_at).isEmpty():
         return levels
     for r in range(1, max_hops + 1):
-        reached = reduce(DataFrame.unionByName, levels).select("source", "vertex")
+        reached = reduce(DataFrame.unionByName, levels).select(*ident)
         step = (
-            level.join(adj, "vertex")
-            .select("source", F.col("dst").alias("vertex"))
+            level.join(adj, [*keys, "vertex"])
+            .select("source", *keys, F.col("dst").alias("vertex"))
             .distinct()
-            .join(reached, ["source", "vertex"], "left_anti")
+            .join(reached, ident, "left_anti")
             .withColumn("hops", F.lit(r))
             .checkpoint()
         )
@@ -82,7 +88,9 @@ def distances(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def answer_requests(requests: DataFrame, dist: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, dist: DataFrame, edges: DataFrame, vertices: DataFrame, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Answer (source, target) requests from BFS distances.
 
     found, hops (least path length), separation = hops - 1 and directions (the
@@ -90,27 +98,29 @@ def answer_requests(requests: DataFrame, dist: DataFrame, edges: DataFrame, vert
     request whose source equals a target that is a vertex is found at hops 0
     with NULL separation and 0 directions; unknown names or unreachable
     targets are not found and have NULL measures. Extra request columns are
-    kept.
+    kept. ``keys`` name columns shared by requests, distances and edges
+    that select one of several graphs searched together.
     """
+    keys = tuple(keys)
     vset = vertices.select(F.col("vertex").alias("_v"))
     reqs = requests.join(vset, requests["source"] == vset["_v"], "left").withColumn(
         "_src_known", F.col("_v").isNotNull()
     ).drop("_v")
-    d = dist.select("source", F.col("vertex").alias("target"), F.col("hops").alias("_hops"))
-    hit = reqs.join(d, ["source", "target"], "left")
+    d = dist.select("source", *keys, F.col("vertex").alias("target"), F.col("hops").alias("_hops"))
+    hit = reqs.join(d, ["source", *keys, "target"], "left")
     hops = F.when(F.col("_src_known") & F.col("target").isNotNull(), F.col("_hops"))
     hit = hit.withColumn("hops", hops.cast("int")).drop("_hops", "_src_known")
 
-    need = hit.filter(F.col("hops") >= 1).select("source", "target", "hops").distinct()
-    prev = dist.select("source", F.col("vertex").alias("u"), (F.col("hops") + 1).alias("hops"))
-    cand = need.join(prev, ["source", "hops"]).select("source", "target", "hops", "u")
-    into = edges.select(F.col("src").alias("u"), F.col("dst").alias("target"))
+    need = hit.filter(F.col("hops") >= 1).select("source", *keys, "target", "hops").distinct()
+    prev = dist.select("source", *keys, F.col("vertex").alias("u"), (F.col("hops") + 1).alias("hops"))
+    cand = need.join(prev, ["source", *keys, "hops"]).select("source", *keys, "target", "hops", "u")
+    into = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("target"))
     dirs = (
-        cand.join(into, ["u", "target"], "left_semi")
-        .groupBy("source", "target", "hops")
+        cand.join(into, [*keys, "u", "target"], "left_semi")
+        .groupBy("source", *keys, "target", "hops")
         .agg(F.count_distinct("u").alias("_dirs"))
     )
-    out = hit.join(dirs, ["source", "target", "hops"], "left")
+    out = hit.join(dirs, ["source", *keys, "target", "hops"], "left")
     found = F.col("hops").isNotNull()
     return out.select(
         *[c for c in requests.columns],
@@ -209,26 +219,24 @@ def batch_requests(
     requests: DataFrame,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
-    """Answer many (source, target, directed) requests with two multi-source searches.
+    """Answer many (source, target, directed) requests with one multi-source search.
 
-    All distinct directed sources are searched together over the edges as
-    stored, and all undirected ones over the symmetric edges, so the number of
-    Spark jobs depends on the depth of the graph, not on the number of
-    requests.
+    Directed requests follow the edges as stored and undirected ones the
+    symmetric edges; both graphs are tagged with ``directed`` and searched
+    together, so the number of Spark jobs depends on the depth of the graph,
+    not on the number of requests.
     """
-    answers = []
-    for directed in (True, False):
-        graph = edges if directed else symmetric(edges)
-        reqs = requests.filter(F.col("directed") == F.lit(directed))
-        seeds = (
-            reqs.select("source")
-            .distinct()
-            .join(vertices, F.col("source") == F.col("vertex"))
-            .select("source", "vertex")
-        )
-        dist = distances(bfs_levels(graph, seeds, max_hops))
-        answers.append(answer_requests(reqs, dist, graph, vertices))
-    return answers[0].unionByName(answers[1])
+    tagged = edges.select("src", "dst").withColumn("directed", F.lit(True)).unionByName(
+        symmetric(edges).withColumn("directed", F.lit(False))
+    )
+    seeds = (
+        requests.select("source", "directed")
+        .distinct()
+        .join(vertices, F.col("source") == F.col("vertex"))
+        .select("source", "directed", "vertex")
+    )
+    dist = distances(bfs_levels(tagged, seeds, max_hops, keys=("directed",)))
+    return answer_requests(requests, dist, tagged, vertices, keys=("directed",))
 
 
 def all_pairs(edges: DataFrame, vertices: DataFrame, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
