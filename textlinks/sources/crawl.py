@@ -27,7 +27,7 @@ from ..functions.text import RECORD_MARKER, count_literal, split_literal
 from ..session import checkpoint_dir
 
 # Records per block of a file; bounds the rows one task orders.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 512
 
 PIECE_COLUMNS = ["segment", "piece_no", "text"]
 
