@@ -146,6 +146,28 @@ def bfs_distances(
     return distances(levels).select("vertex", F.col("hops").cast("int"))
 
 
+def search_pair(
+    edges: DataFrame,
+    with_line: DataFrame,
+    vertices: DataFrame,
+    start: str,
+    target: str | None,
+    directed: bool = True,
+    max_hops: int = DEFAULT_MAX_HOPS,
+) -> tuple[DataFrame, DataFrame]:
+    """One search from ``start`` towards ``target``: its answer row and its round trace.
+
+    The levels are computed once and both results are read from them. The
+    trace follows the graph as searched (edges as stored when ``directed``).
+    """
+    graph = edges if directed else symmetric(edges)
+    levels = bfs_levels(graph, single_source(graph, vertices, start), max_hops, stop_at=target)
+    spark = edges.sparkSession
+    req = spark.createDataFrame([(start, target)], "source string, target string")
+    answer = answer_requests(req, distances(levels), graph, vertices)
+    return answer, trace_from_levels(levels, graph, with_line, start, target, max_hops)
+
+
 def degrees_of_separation(
     edges: DataFrame,
     vertices: DataFrame,
@@ -162,35 +184,31 @@ def degrees_of_separation(
     return answer_requests(req, distances(levels), graph, vertices)
 
 
-def bfs_trace(
+def trace_from_levels(
+    levels: list[DataFrame],
     edges: DataFrame,
     with_line: DataFrame,
-    vertices: DataFrame,
     start: str,
     target: str | None,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
-    """Per search round: frontier size, messages sent and values processed.
+    """Per-round figures of a single-source search given its levels.
 
-    Round r expands the vertices at distance r. ``values_processed`` is the
-    messages plus the state rows: every vertex with an adjacency line and
-    every vertex without one reached before round r.
+    Round r expands the vertices at distance r; rounds stop after the one
+    reaching ``target``. ``values_processed`` is the messages plus the state
+    rows: every vertex with an adjacency line and every vertex without one
+    reached before round r.
     """
     spark = edges.sparkSession
     schema = "iteration int, frontier long, messages long, values_processed long"
     if target is not None and start == target:
         return spark.createDataFrame([], schema)
-    levels = bfs_levels(edges, single_source(edges, vertices, start), max_hops, stop_at=target)
     dist = distances(levels)
-    reached = dist.filter(F.col("vertex") == F.lit(target)).select("hops") if target is not None else None
-    last_round = len(levels) - 1
-    if reached is not None and not reached.isEmpty():
-        last_round = len(levels) - 2
-    else:
-        last_round = min(len(levels) - 1, max_hops - 1)
+    reached = target is not None and not dist.filter(F.col("vertex") == F.lit(target)).isEmpty()
+    last_round = len(levels) - 2 if reached else min(len(levels) - 1, max_hops - 1)
     rounds = dist.filter(F.col("hops") <= last_round)
     out_deg = edges.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("deg"))
-    lined = with_line.select(F.col("src").alias("vertex"), F.lit(True).alias("has_line"))
+    lined = with_line.select(F.col("src").alias("vertex"), F.lit(True).alias("has_line")).distinct()
     per = (
         rounds.join(out_deg, "vertex", "left")
         .join(lined, "vertex", "left")
@@ -201,8 +219,9 @@ def bfs_trace(
             F.count_if(F.col("has_line").isNull()).alias("no_line"),
         )
     )
+    # At most max_hops rows, so one ordered window over them is cheap.
     before = Window.orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
-    n_lined = with_line.select("src").distinct().count()
+    n_lined = lined.count()
     return per.select(
         F.col("hops").cast("int").alias("iteration"),
         F.col("frontier").cast("long"),
@@ -213,6 +232,21 @@ def bfs_trace(
     )
 
 
+def bfs_trace(
+    edges: DataFrame,
+    with_line: DataFrame,
+    vertices: DataFrame,
+    start: str,
+    target: str | None,
+    max_hops: int = DEFAULT_MAX_HOPS,
+) -> DataFrame:
+    """Per search round: frontier size, messages sent and values processed."""
+    if target is not None and start == target:
+        return trace_from_levels([], edges, with_line, start, target, max_hops)
+    levels = bfs_levels(edges, single_source(edges, vertices, start), max_hops, stop_at=target)
+    return trace_from_levels(levels, edges, with_line, start, target, max_hops)
+
+
 def batch_requests(
     edges: DataFrame,
     vertices: DataFrame,

@@ -102,8 +102,7 @@ def search_saved_graph(
     edges, with_line = saved.adjacency_edges(adjacency_lines)
     edges = edges.checkpoint()
     vertices = search.edge_vertices(edges, with_line).checkpoint()
-    answer = search.degrees_of_separation(edges, vertices, start, target, True, max_hops)
-    trace = search.bfs_trace(edges, with_line, vertices, start, target, max_hops)
+    answer, trace = search.search_pair(edges, with_line, vertices, start, target, True, max_hops)
     return SearchRun(answer, trace)
 
 
@@ -134,8 +133,7 @@ def crawl_to_separation(
     edges = run.edges.select("src", "dst")
     with_line = edges.select("src").distinct()
     vertices = search.edge_vertices(edges)
-    answer = search.degrees_of_separation(edges, vertices, start, target, True, max_hops)
-    trace = search.bfs_trace(edges, with_line, vertices, start, target, max_hops)
+    answer, trace = search.search_pair(edges, with_line, vertices, start, target, True, max_hops)
     row = answer.select(
         F.lit(run.records).cast("long").alias("records"),
         F.lit(run.passing).cast("long").alias("passing"),
