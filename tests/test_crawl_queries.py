@@ -1,10 +1,10 @@
-"""Crawl-side queries checked against the reference SQL in DuckDB."""
+"""Crawl-side queries checked against the expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
-from textlinks.plans import reference_sql as ref
+from textlinks.plans import expected_sql as ref
 from textlinks.plans import tables
 
 from .conftest import assert_same, duck, tables_dir
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     df = getattr(tables, name)(spark, d)
     assert_same(df, duck(d), sql)

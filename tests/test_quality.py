@@ -1,11 +1,11 @@
-"""Line and record checks compared with the reference SQL in DuckDB."""
+"""Line and record checks compared with the expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from textlinks.operators import corpus, quality
-from textlinks.plans import reference_sql as ref
+from textlinks.plans import expected_sql as ref
 from textlinks.plans import tables
 
 from .conftest import assert_same, duck, tables_dir

@@ -2,8 +2,8 @@
 
 Edges are unordered pairs stored once with ``src < dst`` (code-point order).
 The weight of an edge is twice the number of documents sharing the pair,
-which is what the original crawl job reported; ``doc_count`` carries the
-plain number.
+the convention of the saved edge files (each pair was counted once from
+each side); ``doc_count`` carries the plain number.
 """
 
 from __future__ import annotations
@@ -89,11 +89,22 @@ def heaviest_edges(edges: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_neighbors_per_entity(edges: DataFrame, k: int = 10) -> DataFrame:
-    """Per vertex, the neighbours ranked k or better by doc_count, ties kept."""
+    """Per vertex, the neighbours ranked k or better by doc_count, ties kept.
+
+    As in :func:`heaviest_edges`, ranks are taken over the distinct doc_count
+    values of each vertex (at most one row per value), and the edges are then
+    joined to the kept (vertex, doc_count) pairs, so a hub vertex's edges
+    spread over tasks by weight instead of landing in one window partition.
+    """
     sides = both_directions(edges, "doc_count")
-    w = Window.partitionBy("vertex").orderBy(F.desc("doc_count"))
-    ranked = sides.select("vertex", "neighbor", "doc_count", F.rank().over(w).cast("long").alias("rank"))
-    return ranked.filter(F.col("rank") <= k)
+    values = sides.groupBy("vertex", "doc_count").agg(F.count(F.lit(1)).alias("n"))
+    heavier = Window.partitionBy("vertex").orderBy(F.desc("doc_count")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranked = values.select(
+        "vertex", "doc_count", (F.coalesce(F.sum("n").over(heavier), F.lit(0)) + 1).cast("long").alias("rank")
+    ).filter(F.col("rank") <= k)
+    return sides.join(ranked, ["vertex", "doc_count"]).select("vertex", "neighbor", "doc_count", "rank")
 
 
 def compare_edges(saved: DataFrame, crawl: DataFrame) -> DataFrame:

@@ -74,11 +74,15 @@ def bfs_levels(
             .withColumn("hops", F.lit(r))
             .checkpoint()
         )
-        if step.isEmpty():
+        # One small job answers both questions: is the level empty, and does
+        # it hold the target.
+        hit = F.lit(False) if stop_at is None else (F.col("vertex") == F.lit(stop_at))
+        size, hits = step.agg(F.count(F.lit(1)), F.count_if(hit)).first()
+        if size == 0:
             break
         levels.append(step)
         level = step
-        if stop_at is not None and not step.filter(F.col("vertex") == stop_at).isEmpty():
+        if hits:
             break
     return levels
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the crawl-side queries return.
+"""Expected results as SQL (DuckDB dialect): what each query returns.
 
 Each constant is one self-contained query over views named after the tables
 (``wet_records``, ``gazetteer_lines``, ...). The tests run them in DuckDB on

@@ -64,8 +64,8 @@ def read_crawl_pieces(spark: SparkSession, path: str) -> DataFrame:
     pieces of each file without holding a whole file in memory, and plain
     files are split across tasks. Columns: segment (the file path), text.
     Pieces carry no number here; use :func:`record_pieces` when positions
-    are needed. Like the original job's string split, an empty piece after a
-    marker that ends the file is not produced.
+    are needed. As with Java's ``String.split``, an empty piece after a marker
+    that ends the file is not produced.
     """
     return (
         spark.read.text(path, lineSep=RECORD_MARKER, recursiveFileLookup=True)
