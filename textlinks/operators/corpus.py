@@ -161,16 +161,13 @@ def host_page_counts(pieces: DataFrame, fragment: str = DEFAULT_FRAGMENT) -> Dat
     ).select("host", "pieces", "documents", F.col("host").contains(fragment).alias("passes"))
 
 
-def record_problems(records: DataFrame) -> DataFrame:
-    """Structural checks of every delivered record, one row per (segment, record_no).
+def row_problems(records: DataFrame) -> DataFrame:
+    """Structural checks of each delivered row, computed where the row lies.
 
-    Columns: segment, record_no, warc_type, problems (sorted codes, possibly
-    empty) and content. Copies of a record are folded; a record delivered more
-    than once is 'repeated'.
+    Columns: segment, record_no, warc_type and problems (sorted codes of this
+    row's own faults, possibly empty). Repeats are judged in
+    :func:`record_problems`.
     """
-    folded = records.groupBy("segment", "record_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("content").alias("content")
-    )
     content = F.col("content")
     head = header_block(content)
     pos = F.instr(content, HEADER_END)
@@ -179,18 +176,16 @@ def record_problems(records: DataFrame) -> DataFrame:
     body = F.when(raw.endswith(HEADER_END), raw.substr(F.lit(1), F.length(raw) - 4)).otherwise(raw)
     declared = F.regexp_extract(head, r"(?m)^Content-Length: ([^\r\n]*)", 1)
     has_length = head.rlike(r"(?m)^Content-Length: ")
-    staged = folded.select(
+    staged = records.select(
         "segment",
         "record_no",
-        "copies",
         "content",
         header_value(content, "WARC-Type").alias("warc_type"),
         head.alias("_head"),
         body_raw.alias("_body"),
         declared.alias("_declared"),
         has_length.alias("_has_length"),
-    )
-    staged = staged.withColumn("_body_trim", body)
+    ).withColumn("_body_trim", body)
     date_line = r"(?m)^WARC-Date: \d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
     length_ok = F.col("_has_length") & (
         F.col("_declared").try_cast("long") == F.octet_length(F.coalesce(F.col("_body_trim"), F.lit("")))
@@ -207,20 +202,33 @@ def record_problems(records: DataFrame) -> DataFrame:
             (F.coalesce(F.col("warc_type"), F.lit("")) == "conversion")
             & ~F.col("_head").rlike(r"(?m)^WARC-Target-URI: "),
         ),
-        ("repeated", F.col("copies") > 1),
     ]
     problems = F.filter(
         F.array(*[F.when(cond, F.lit(code)) for code, cond in sorted(checks)]),
         lambda x: x.isNotNull(),
     )
-    return staged.select("segment", F.col("record_no").cast("int"), "warc_type", problems.alias("problems"), "content")
+    return staged.select("segment", F.col("record_no").cast("int"), "warc_type", problems.alias("problems"))
+
+
+def record_problems(records: DataFrame) -> DataFrame:
+    """Checks of every record, one row per (segment, record_no).
+
+    Each row is checked in place; only the small results are grouped, so
+    folding the copies of a record never moves its text. A record delivered
+    more than once also gets 'repeated' (the last code in sorted order).
+    """
+    folded = row_problems(records).groupBy("segment", "record_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("warc_type").alias("warc_type"),
+        F.first("problems").alias("problems"),
+    )
+    problems = F.when(F.col("copies") > 1, F.concat("problems", F.array(F.lit("repeated")))).otherwise(
+        F.col("problems")
+    )
+    return folded.select("segment", "record_no", "warc_type", problems.alias("problems"))
 
 
 def validate_wet_records(records: DataFrame) -> DataFrame:
     """Records with at least one structural problem, with sorted problem codes."""
-    return (
-        record_problems(records)
-        .filter(F.size("problems") > 0)
-        .select("segment", "record_no", "warc_type", "problems")
-    )
+    return record_problems(records).filter(F.size("problems") > 0)
 

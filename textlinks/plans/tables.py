@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, corpus, entities, graph, layers, quality, regions, search
+from ..functions.joins import small_side
 from ..session import work_path
 from ..sources import crawl, gazetteer, geojson, saved
 from . import jobs
@@ -69,7 +70,16 @@ def filter_domain_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_wet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.validate_wet_records(table(spark, tables_dir, "wet_records"))
+    """Quarantine faulty records and write the others to a clean table."""
+    records = table(spark, tables_dir, "wet_records")
+    flagged = corpus.validate_wet_records(records)
+    out = work_path(spark, "record-checks")
+    flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    keys = small_side(quarantined.select("segment", F.col("record_no").cast("int").alias("record_no")))
+    clean = records.join(keys, ["segment", "record_no"], "left_anti")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    return quarantined
 
 
 def unparsed_host_records(spark: SparkSession, tables_dir: str) -> DataFrame:
