@@ -66,14 +66,7 @@ def bfs_levels(
         return levels
     for r in range(1, max_hops + 1):
         reached = reduce(DataFrame.unionByName, levels).select(*ident)
-        step = (
-            level.join(adj, [*keys, "vertex"])
-            .select("source", *keys, F.col("dst").alias("vertex"))
-            .distinct()
-            .join(reached, ident, "left_anti")
-            .withColumn("hops", F.lit(r))
-            .checkpoint()
-        )
+        step = bfs_expand(level, adj, reached, r, keys).checkpoint()
         # One small job answers both questions: is the level empty, and does
         # it hold the target.
         hit = F.lit(False) if stop_at is None else (F.col("vertex") == F.lit(stop_at))
@@ -87,6 +80,22 @@ def bfs_levels(
     return levels
 
 
+def bfs_expand(level: DataFrame, adj: DataFrame, reached: DataFrame, hops: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One round: follow every edge out of the frontier, keep first arrivals.
+
+    ``adj`` has (keys..., vertex, dst); ``reached`` holds every (source,
+    keys..., vertex) already at a smaller distance.
+    """
+    ident = ["source", *keys, "vertex"]
+    return (
+        level.join(adj, [*keys, "vertex"])
+        .select("source", *keys, F.col("dst").alias("vertex"))
+        .distinct()
+        .join(reached, ident, "left_anti")
+        .withColumn("hops", F.lit(hops))
+    )
+
+
 def distances(levels: list[DataFrame]) -> DataFrame:
     """All levels as one (source, vertex, hops) frame."""
     return reduce(DataFrame.unionByName, levels)
@@ -116,14 +125,7 @@ def answer_requests(
     hit = hit.withColumn("hops", hops.cast("int")).drop("_hops", "_src_known")
 
     need = hit.filter(F.col("hops") >= 1).select("source", *keys, "target", "hops").distinct()
-    prev = dist.select("source", *keys, F.col("vertex").alias("u"), (F.col("hops") + 1).alias("hops"))
-    cand = need.join(prev, ["source", *keys, "hops"]).select("source", *keys, "target", "hops", "u")
-    into = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("target"))
-    dirs = (
-        cand.join(into, [*keys, "u", "target"], "left_semi")
-        .groupBy("source", *keys, "target", "hops")
-        .agg(F.count_distinct("u").alias("_dirs"))
-    )
+    dirs = arrival_directions(need, dist, edges, keys).withColumnRenamed("directions", "_dirs")
     out = hit.join(dirs, ["source", *keys, "target", "hops"], "left")
     found = F.col("hops").isNotNull()
     return out.select(
@@ -137,6 +139,20 @@ def answer_requests(
     )
 
 
+def arrival_directions(
+    found: DataFrame, dist: DataFrame, edges: DataFrame, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """For found (source, target, hops): distinct vertices at hops - 1 with an edge to target."""
+    prev = dist.select("source", *keys, F.col("vertex").alias("u"), (F.col("hops") + 1).alias("hops"))
+    cand = found.join(prev, ["source", *keys, "hops"]).select("source", *keys, "target", "hops", "u")
+    into = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("target"))
+    return (
+        cand.join(into, [*keys, "u", "target"], "left_semi")
+        .groupBy("source", *keys, "target", "hops")
+        .agg(F.count_distinct("u").alias("directions"))
+    )
+
+
 def single_source(edges: DataFrame, vertices: DataFrame, start: str) -> DataFrame:
     """Seed frame for one start name (empty when it is not a vertex)."""
     return vertices.filter(F.col("vertex") == F.lit(start)).select(F.col("vertex").alias("source"), "vertex")
