@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_side
 from ..session import checkpoint_dir
 
 DEFAULT_MAX_HOPS = 21
@@ -57,7 +58,9 @@ def bfs_levels(
     checkpoint_dir(edges.sparkSession)
     keys = tuple(keys)
     ident = ["source", *keys, "vertex"]
-    adj = edges.select(*keys, F.col("src").alias("vertex"), "dst")
+    # The edge table is joined every round: it is checkpointed once, and
+    # broadcast when its measured size allows, so rounds do not re-shuffle it.
+    adj = small_side(edges.select(*keys, F.col("src").alias("vertex"), "dst").checkpoint())
     level = seeds.select(*ident).distinct().withColumn("hops", F.lit(0)).checkpoint()
     levels = [level]
     if level.isEmpty():
