@@ -308,20 +308,20 @@ def all_pairs(edges: DataFrame, vertices: DataFrame, max_hops: int = DEFAULT_MAX
     )
 
 
-def separation_histogram(pairs: DataFrame, n_vertices: DataFrame) -> DataFrame:
+def separation_histogram(pairs: DataFrame, n_vertices: int) -> DataFrame:
     """Pairs per hop count, plus one row (hops NULL) for unreachable pairs.
 
-    ``n_vertices`` is a one-row frame with column n.
+    ``n_vertices`` is the number of vertices; the unreachable count is
+    n(n-1) minus the reachable pairs, read back as one number.
     """
-    per_hops = pairs.groupBy("hops").agg(F.count(F.lit(1)).alias("pairs"))
-    reachable = per_hops.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("reach"))
-    unreachable = reachable.crossJoin(F.broadcast(n_vertices)).select(
-        F.lit(None).cast("int").alias("hops"),
-        (F.col("n") * (F.col("n") - 1) - F.col("reach")).cast("long").alias("pairs"),
-    )
-    return per_hops.select(F.col("hops").cast("int"), F.col("pairs").cast("long")).unionByName(
-        unreachable.filter(F.col("pairs") > 0)
-    )
+    per_hops = pairs.groupBy("hops").agg(F.count(F.lit(1)).alias("pairs")).checkpoint()
+    reach = per_hops.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    missing = n_vertices * (n_vertices - 1) - reach
+    out = per_hops.select(F.col("hops").cast("int"), F.col("pairs").cast("long"))
+    if missing > 0:
+        spark = pairs.sparkSession
+        out = out.unionByName(spark.createDataFrame([(None, missing)], "hops int, pairs long"))
+    return out
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -372,19 +372,19 @@ def sampled_separation_histogram(
     sample = vertices.sample(withReplacement=False, fraction=fraction, seed=seed)
     seeds = sample.select(F.col("vertex").alias("source"), "vertex").checkpoint()
     dist = distances(bfs_levels(edges, seeds, max_hops))
-    counts = vertices.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-        seeds.agg(F.count(F.lit(1)).alias("s"))
-    )
-    per = dist.filter(F.col("hops") >= 1).groupBy("hops").agg(F.count(F.lit(1)).alias("sampled_pairs"))
-    reach = per.agg(F.coalesce(F.sum("sampled_pairs"), F.lit(0)).alias("reach"))
-    unreach = reach.crossJoin(counts).select(
-        F.lit(None).cast("int").alias("hops"),
-        (F.col("s") * (F.col("n") - 1) - F.col("reach")).alias("sampled_pairs"),
+    n = vertices.count()
+    sources = seeds.count()
+    per = (
+        dist.filter(F.col("hops") >= 1).groupBy("hops").agg(F.count(F.lit(1)).alias("sampled_pairs")).checkpoint()
     )
-    allrows = per.select(F.col("hops").cast("int"), "sampled_pairs").unionByName(unreach)
-    return allrows.crossJoin(F.broadcast(counts)).select(
+    reach = per.agg(F.coalesce(F.sum("sampled_pairs"), F.lit(0))).first()[0]
+    spark = edges.sparkSession
+    unreach = spark.createDataFrame([(None, sources * (n - 1) - reach)], "hops int, sampled_pairs long")
+    allrows = per.select(F.col("hops").cast("int"), F.col("sampled_pairs").cast("long")).unionByName(unreach)
+    scale = n / sources if sources else None
+    return allrows.select(
         "hops",
-        F.col("sampled_pairs").cast("long"),
-        F.col("s").cast("long").alias("sources"),
-        F.when(F.col("s") > 0, F.col("sampled_pairs") * F.col("n") / F.col("s")).alias("estimated_pairs"),
+        "sampled_pairs",
+        F.lit(sources).cast("long").alias("sources"),
+        (F.col("sampled_pairs") * F.lit(scale)).cast("double").alias("estimated_pairs"),
     )

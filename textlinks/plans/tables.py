@@ -409,8 +409,7 @@ def all_pairs_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def separation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    n = vertices.agg(F.count(F.lit(1)).alias("n"))
-    return search.separation_histogram(search.all_pairs(edges, vertices), n)
+    return search.separation_histogram(search.all_pairs(edges, vertices), vertices.count())
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
