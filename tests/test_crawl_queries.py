@@ -43,3 +43,21 @@ def test_matches_expected_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     df = getattr(tables, name)(spark, d)
     assert_same(df, duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_suffix_filter_matches_python_url_parser(spark, folder):
+    from urllib.parse import urlsplit
+
+    d = tables_dir(folder)
+    got = {(r.segment, r.piece_no): (r.url, r.host) for r in tables.filter_domain_suffix(spark, d).collect()}
+    want = {}
+    for r in tables.scan_wet_records(spark, d).collect():
+        head = r.text.split("\r\n\r\n", 1)[0]
+        urls = [line[len("WARC-Target-URI: "):] for line in head.split("\r\n") if line.startswith("WARC-Target-URI: ")]
+        if not urls:
+            continue
+        host = urlsplit(urls[0]).hostname
+        if host and (host.endswith(".au") or host == "au"):
+            want[(r.segment, r.piece_no)] = (urls[0], host)
+    assert got == want
