@@ -114,6 +114,23 @@ def saved_graph_separation(
     return search_saved_graph(lines, start, target, max_hops)
 
 
+def search_crawl_graph(
+    run: GraphRun, start: str, target: str, max_hops: int = search.DEFAULT_MAX_HOPS
+) -> tuple[DataFrame, SearchRun]:
+    """Search a freshly built crawl graph; returns the one-row answer with the counts."""
+    start, target = start.lower(), target.lower()
+    edges = run.edges.select("src", "dst")
+    with_line = edges.select("src").distinct()
+    vertices = search.edge_vertices(edges)
+    answer, trace = search.search_pair(edges, with_line, vertices, start, target, True, max_hops)
+    row = answer.select(
+        F.lit(run.records).cast("long").alias("records"),
+        F.lit(run.passing).cast("long").alias("passing"),
+        "*",
+    )
+    return row, SearchRun(answer, trace)
+
+
 def crawl_to_separation(
     pieces: DataFrame,
     dictionary_lines: DataFrame,
@@ -129,17 +146,8 @@ def crawl_to_separation(
     search run (whose trace holds each round's work).
     """
     run = build_crawl_graph(pieces, dictionary_lines, out_dir, fragment)
-    start, target = start.lower(), target.lower()
-    edges = run.edges.select("src", "dst")
-    with_line = edges.select("src").distinct()
-    vertices = search.edge_vertices(edges)
-    answer, trace = search.search_pair(edges, with_line, vertices, start, target, True, max_hops)
-    row = answer.select(
-        F.lit(run.records).cast("long").alias("records"),
-        F.lit(run.passing).cast("long").alias("passing"),
-        "*",
-    )
-    return row, run, SearchRun(answer, trace)
+    row, searched = search_crawl_graph(run, start, target, max_hops)
+    return row, run, searched
 
 
 @dataclass

@@ -217,15 +217,13 @@ def first_request(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 def crawl_to_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job; the search runs from the least to the greatest crawl-graph vertex."""
-    ends = crawl_edges(spark, tables_dir).agg(F.min("src"), F.max("dst")).first()
-    start, target = (ends[0] or "", ends[1] or "")
-    row, _, _ = jobs.crawl_to_separation(
+    run = jobs.build_crawl_graph(
         pieces(spark, tables_dir),
         table(spark, tables_dir, "gazetteer_lines"),
         work_path(spark, "crawl-to-separation"),
-        start,
-        target,
     )
+    ends = run.edges.agg(F.min("src"), F.max("dst")).first()
+    row, _ = jobs.search_crawl_graph(run, ends[0] or "", ends[1] or "")
     return row
 
 
