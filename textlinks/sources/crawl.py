@@ -26,8 +26,47 @@ from pyspark.sql import functions as F
 from ..functions.text import RECORD_MARKER, count_literal, split_literal
 from ..session import checkpoint_dir
 
-# Records per block of a file; bounds the rows one task orders.
+# Records per block of a file, and blocks per group of blocks: together they
+# bound the rows any one task orders, however large a single file is.
 BLOCK_ROWS = 512
+GROUP_BLOCKS = 4096
+
+
+def _block_offsets(summary: DataFrame, group_blocks: int) -> DataFrame:
+    """Per block: markers in earlier blocks of its file, and the last earlier marked block.
+
+    Running totals are taken in two levels, over groups of ``group_blocks``
+    blocks and then within each group, so no task orders more than one
+    group's blocks or one file's groups.
+    """
+    blocks = summary.withColumn("group", F.floor(F.col("block") / F.lit(group_blocks)))
+    marked = F.when(F.col("block_markers") > 0, F.col("block"))
+    per_group = blocks.groupBy("segment", "group").agg(
+        F.sum("block_markers").alias("group_markers"), F.max(marked).alias("group_last_marked")
+    )
+    groups_before = Window.partitionBy("segment").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    group_info = per_group.select(
+        "segment",
+        "group",
+        F.coalesce(F.sum("group_markers").over(groups_before), F.lit(0)).alias("group_base"),
+        F.max("group_last_marked").over(groups_before).alias("group_prev_marked"),
+    )
+    in_group = Window.partitionBy("segment", "group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    staged = blocks.select(
+        "segment",
+        "group",
+        "block",
+        "conts",
+        F.coalesce(F.sum("block_markers").over(in_group), F.lit(0)).alias("in_base"),
+        F.max(marked).over(in_group).alias("in_prev_marked"),
+    )
+    return staged.join(group_info, ["segment", "group"]).select(
+        "segment",
+        "block",
+        "conts",
+        (F.col("group_base") + F.col("in_base")).alias("base"),
+        F.coalesce(F.col("in_prev_marked"), F.col("group_prev_marked")).alias("prev_marked_block"),
+    )
 
 PIECE_COLUMNS = ["segment", "piece_no", "text"]
 
@@ -87,6 +126,7 @@ def record_pieces(
     order: str = "record_no",
     content: str = "content",
     block_rows: int = BLOCK_ROWS,
+    group_blocks: int = GROUP_BLOCKS,
 ) -> DataFrame:
     """Cut a table of delivered crawl records into the pieces of its files.
 
@@ -102,9 +142,10 @@ def record_pieces(
       (text before the first marker of a row that does not start with one).
       It is summarised to one row per block and checkpointed to the session's
       checkpoint folder (this runs a Spark job when the frame is built).
-      Running totals over rows of a block, and over the few rows per block,
-      give every row the number of the first piece it starts and tell which
-      piece (and block) each continuation extends.
+      Running totals over rows of a block, and over the block rows in two
+      levels (groups of blocks, then blocks within a group), give every row
+      the number of the first piece it starts and tell which piece (and
+      block) each continuation extends.
     * The main pass shuffles the text once, by (segment, block), numbers each
       row's pieces with a window, and appends continuations through a join on
       (segment, block), which keeps that partitioning, so the text is not
@@ -141,14 +182,7 @@ def record_pieces(
         )
         .checkpoint()
     )
-    blocks_before = Window.partitionBy("segment").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_info = summary.select(
-        "segment",
-        "block",
-        "conts",
-        F.coalesce(F.sum("block_markers").over(blocks_before), F.lit(0)).alias("base"),
-        F.max(F.when(F.col("block_markers") > 0, F.col("block"))).over(blocks_before).alias("prev_marked_block"),
-    )
+    block_info = _block_offsets(summary, group_blocks)
     conts = block_info.select(
         "segment", "block", "base", "prev_marked_block", F.explode("conts").alias("c")
     ).select(
