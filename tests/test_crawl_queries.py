@@ -34,6 +34,7 @@ CASES = [
     ("vertex_degrees", ref.VERTEX_DEGREES),
     ("heaviest_edges", ref.HEAVIEST_EDGES),
     ("top_neighbors_per_entity", ref.TOP_NEIGHBORS_PER_ENTITY),
+    ("cooccurrence_pmi", ref.COOCCURRENCE_PMI),
 ]
 
 

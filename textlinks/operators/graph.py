@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_side
+
 EDGE_COLUMNS = ["src", "dst", "doc_count", "weight"]
 
 
@@ -144,3 +146,27 @@ def compare_edges(saved: DataFrame, crawl: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return both.select("src", "dst", "saved_weight", "crawl_weight", status.alias("status"))
+
+
+def cooccurrence_pmi(edges: DataFrame, frequency: DataFrame, documents: int) -> DataFrame:
+    """Pointwise mutual information of each edge, to rank links beyond popularity.
+
+    ``frequency`` has entity and documents (documents mentioning it);
+    ``documents`` is the number of documents with an entity set. pmi =
+    ln(N * doc_count / (documents(src) * documents(dst))); npmi divides it by
+    -ln(doc_count / N), giving 1 for pairs that always appear together. The
+    per-entity table is bounded by the dictionary and broadcast after a size
+    check.
+    """
+    freq = small_side(frequency.select("entity", "documents"))
+    a = freq.select(F.col("entity").alias("src"), F.col("documents").alias("src_documents"))
+    b = freq.select(F.col("entity").alias("dst"), F.col("documents").alias("dst_documents"))
+    n = F.lit(float(documents))
+    joint = F.col("doc_count").cast("double") / n
+    pmi = F.log(n * F.col("doc_count") / (F.col("src_documents") * F.col("dst_documents")))
+    npmi = F.when(joint < 1.0, pmi / (-F.log(joint)))
+    return (
+        edges.join(a, "src")
+        .join(b, "dst")
+        .select("src", "dst", "doc_count", "src_documents", "dst_documents", pmi.alias("pmi"), npmi.alias("npmi"))
+    )

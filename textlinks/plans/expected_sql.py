@@ -445,3 +445,13 @@ c AS (
   FROM b
 )
 SELECT * FROM c WHERE len(problems) > 0"""
+
+
+COOCCURRENCE_PMI = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+freq AS (SELECT entity, count(DISTINCT doc_key) AS documents FROM mentions GROUP BY entity),
+n AS (SELECT count(*) AS n FROM sets)
+SELECT e.src, e.dst, e.doc_count, a.documents AS src_documents, b.documents AS dst_documents,
+       ln(n.n * e.doc_count / (a.documents * b.documents)) AS pmi,
+       CASE WHEN e.doc_count / n.n < 1
+            THEN ln(n.n * e.doc_count / (a.documents * b.documents)) / (-ln(e.doc_count / n.n)) END AS npmi
+FROM edges e JOIN freq a ON a.entity = e.src JOIN freq b ON b.entity = e.dst, n"""

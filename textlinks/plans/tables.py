@@ -437,3 +437,16 @@ def approx_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_documents(pieces(spark, tables_dir))
+
+
+# Added analyses.
+
+
+def cooccurrence_pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl-graph edges with pointwise mutual information of their two places."""
+    ments = mentions(spark, tables_dir)
+    sets = entities.entity_sets(ments)
+    n_docs = sets.count()
+    return graph.cooccurrence_pmi(
+        graph.cooccurrence_edges(sets), entities.entity_document_frequency(ments), n_docs
+    )
