@@ -196,13 +196,14 @@ def crawl_cooccurrence_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.edges
 
 
-def first_request(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+def first_request(spark: SparkSession, tables_dir: str, vertices: DataFrame | None = None) -> tuple[str, str]:
     """Names of the earliest stored request whose two names are saved-graph vertices.
 
     Names are lower-cased. Falls back to the earliest request with a target
     when no request names two vertices.
     """
-    _, _, vertices = saved_search_graph(spark, tables_dir)
+    if vertices is None:
+        _, _, vertices = saved_search_graph(spark, tables_dir)
     req = (
         table(spark, tables_dir, "search_requests")
         .filter(F.col("target_name").isNotNull())
@@ -356,19 +357,19 @@ def scan_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bfs_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    start, _ = first_request(spark, tables_dir)
+    start, _ = first_request(spark, tables_dir, vertices)
     return search.bfs_distances(edges, vertices, start)
 
 
 def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    start, target = first_request(spark, tables_dir)
+    start, target = first_request(spark, tables_dir, vertices)
     return search.degrees_of_separation(edges, vertices, start, target)
 
 
 def bfs_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, with_line, vertices = saved_search_graph(spark, tables_dir)
-    start, target = first_request(spark, tables_dir)
+    start, target = first_request(spark, tables_dir, vertices)
     return search.bfs_trace(edges, with_line, vertices, start, target)
 
 
