@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import deque
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from textlinks.operators import search
 from textlinks.plans import tables
@@ -137,3 +139,47 @@ def test_components_match_plain_search(spark):
     for v in {r.vertex for r in vertices.collect()}:
         members = set(plain_bfs(und, v, limit=10**9))
         assert got[v] == (min(members), len(members))
+
+
+# Made-up random graphs: vertex names are short letters so paths stay small.
+names = st.sampled_from(list("abcdefgh"))
+
+
+def _random_graph_answers(spark, pairs, start, target):
+    lines = {}
+    for u, v in pairs:
+        lines.setdefault(u, []).append(v)
+    text = [" ".join([u, *vs]) for u, vs in lines.items()]
+    edges, with_line, vertices = graph_of(spark, text or ["a"])
+    answer, trace = search.search_pair(edges, with_line, vertices, start, target)
+    return lines, answer.first(), sorted(tuple(r) for r in trace.collect())
+
+
+def test_random_graphs_match_plain_search(spark):
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(pairs=st.lists(st.tuples(names, names), max_size=14), start=names, target=names)
+    def check(pairs, start, target):
+        lines, row, trace = _random_graph_answers(spark, pairs, start, target)
+        adj = {u: set(vs) for u, vs in lines.items()}
+        verts = set(adj) | {v for vs in adj.values() for v in vs} if pairs else {"a"}
+        if start not in verts or target not in verts:
+            assert row.found is False
+            return
+        dist = plain_bfs(adj, start)
+        if target not in dist:
+            assert row.found is False and row.hops is None
+            return
+        h = dist[target]
+        dirs = sum(1 for u, du in dist.items() if du == h - 1 and target in adj.get(u, ())) if h else 0
+        assert (row.found, row.hops, row.directions) == (True, h, dirs)
+        if h:
+            lined = len(adj)
+            expected = []
+            for r in range(h):
+                front = [u for u, du in dist.items() if du == r]
+                msgs = sum(len(adj.get(u, ())) for u in front)
+                early = sum(1 for u, du in dist.items() if du < r and u not in adj)
+                expected.append((r, len(front), msgs, msgs + lined + early))
+            assert trace == expected
+
+    check()
