@@ -133,6 +133,9 @@ def record_pieces(
     A file is one ``segment`` value; its text is the ``content`` of its rows in
     ``order``, a row delivered twice counting twice (copies must be equal).
     Returns segment, piece_no (0-based position in the file) and text.
+    Rows are searched for markers one by one, so a marker split across two
+    rows (one ending with its start, the next holding its end) is not found;
+    rows that each begin a record never do this.
 
     Plan: a file's rows are grouped into blocks of ``block_rows`` records, so
     no task ever holds more than one block of a file, however large the file.
