@@ -332,7 +332,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     label changes. Labels are checkpointed every round.
     """
     checkpoint_dir(edges.sparkSession)
-    sym = symmetric(edges)
+    # Built once: checkpointed, and broadcast when its measured size allows.
+    sym = small_side(symmetric(edges).checkpoint())
     labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = (
