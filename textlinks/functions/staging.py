@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textlinks.session import work_path
 
@@ -12,16 +11,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps read the files instead of computing the table again, also
-    after an executor is lost.
+    after an executor is lost, and plan their joins by the table's true size.
     """
     path = work_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in the only column of ``kept``, once each."""
-    ids = kept.toDF("id")
-    row = docs.select(F.col("doc_id").alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    found = row.join(ids, row["id"].eqNullSafe(ids["id"]), "left_semi").dropDuplicates(["id"])
-    return found.select("row.*")
