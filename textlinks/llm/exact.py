@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlinks.llm.staging import keep_ids, staged
+from textlinks.functions.staging import staged
+from textlinks.llm.documents import keep_ids
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Runs merged into one in each round, as a power of two, and rounds before the

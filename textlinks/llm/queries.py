@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlinks.llm import counts, exact, language, mixing, packing, rules
+from textlinks.llm import counts, exact, language, mixing, near, packing, rules
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,3 +55,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit(*language.training_sample(docs.where(~held_out)))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-equal documents by shingles of four words."""
+    return near.near_duplicates(documents(spark, sf_dir), shingle_words=4)

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlinks.llm.staging import keep_ids, staged
+from textlinks.functions.staging import staged
+from textlinks.llm.documents import keep_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"

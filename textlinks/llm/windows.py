@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -118,3 +119,53 @@ def anchored_runs(codes: np.ndarray, ends: np.ndarray, window: int, gram: int, h
             step = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
             start, count = start[row] + step, np.minimum(count[row] - step, most)
         yield a, prefix, Runs(start, count, anchor[start], hasher.stretch(prefix, start, start + count + window - 1))
+
+
+# ASCII white space, which parts words.
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+
+
+class Words(NamedTuple):
+    """Words of concatenated texts: first byte, end, code, and each text's end."""
+
+    start: np.ndarray
+    end: np.ndarray
+    code: np.ndarray
+    text_ends: np.ndarray
+
+
+def find_words(data: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> Words:
+    """Words as runs of bytes other than ASCII white space, hashed byte by byte."""
+    inside = ~SPACES[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[0] = True
+    edge[ends] = True
+    before, after = np.roll(~inside, 1), np.roll(~inside, -1)
+    start = np.flatnonzero(inside & (before | edge[:-1]))
+    end = np.flatnonzero(inside & (after | edge[1:])) + 1
+    hasher = Hasher(len(data))
+    code = hasher.stretch(hasher.prefix(codes[data]), start, end)
+    return Words(start, end, code, np.searchsorted(start, ends))
+
+
+def slices(batches: Iterator, columns: tuple[str, ...], limit: int = BLOCK) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Texts of Arrow batches as bytes, some whole texts at a time.
+
+    Yields the given columns, the concatenated UTF-8 bytes of column ``text``
+    (null as empty) and where each text ends. A slice holds one text, or
+    several of at most ``limit`` bytes together.
+    """
+    for batch in batches:
+        text = batch["text"].cast(pa.large_string()).fill_null("")
+        if not len(text):
+            continue
+        _, offsets, values = text.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[text.offset : text.offset + len(text) + 1]
+        data = np.frombuffer(values or b"", np.uint8)
+        first = 0
+        while first < len(text):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
+            rows = [batch[c].slice(first, last - first) for c in columns]
+            yield rows, data[offsets[first] : offsets[last]], offsets[first + 1 : last + 1] - offsets[first]
+            first = last
