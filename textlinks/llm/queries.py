@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlinks.llm import counts, exact, language, mixing, near, packing, rules
+from textlinks.llm import counts, exact, language, mixing, near, packing, passages, rules, suffixes
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,3 +60,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-equal documents by shingles of four words."""
     return near.near_duplicates(documents(spark, sf_dir), shingle_words=4)
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once repeated strings of 100 bytes are removed."""
+    cut = suffixes.drop_repeated_strings(documents(spark, sf_dir))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once repeated passages of 50 words are removed."""
+    cut = passages.drop_repeated_passages(documents(spark, sf_dir))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")

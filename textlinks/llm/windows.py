@@ -19,6 +19,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 # Positions handled at once; longer sequences are read in overlapping blocks.
 BLOCK = 1 << 20
+PLACE = np.uint64((1 << 21) - 1)
 
 
 class Runs(NamedTuple):
@@ -76,49 +77,37 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - have)], x[width - have :]) if width > have else x
 
 
-def blocks(codes: np.ndarray, ends: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of the sequence with the ends of its texts, overlapping so that
-    each window of one text lies whole in exactly one block."""
-    for a in range(0, len(codes), BLOCK):
-        b = min(len(codes), a + BLOCK + window - 1)
-        yield a, codes[a:b], ends
-
-
-def anchored_runs(codes: np.ndarray, ends: np.ndarray, window: int, gram: int, hasher: Hasher) -> Iterator[tuple[int, np.ndarray, Runs]]:
+def anchored_runs(codes: np.ndarray, ends: np.ndarray, window: int, gram: int) -> Iterator[tuple[int, np.ndarray, Hasher, Runs]]:
     """Runs of windows of concatenated texts, block by block.
 
     ``ends`` holds where each text ends in ``codes``. Yields the block's
-    offset, its prefix hashes and its runs, whose starts count from the offset.
-    A run has at most ``window - gram + 1`` starts and stays in one text.
+    offset, its prefix hashes with their hasher, and its runs, whose starts
+    count from the offset. All windows of a run have their anchor at the same
+    place, so no two of them are equal. A run stays in one text.
     """
-    most = window - gram + 1
-    for a, part, _ in blocks(codes, ends, window):
-        n = min(len(part) - window + 1, BLOCK)
+    hasher = Hasher(min(len(codes), BLOCK + window))
+    for a in range(0, len(codes), BLOCK):
+        part = codes[a : a + BLOCK + window - 1]
+        n = len(part) - window + 1
         if n <= 0:
             continue
         prefix = hasher.prefix(part)
-        anchor = sliding_min(hasher.grams(prefix, gram), most)[:n]
-        fits = np.ones(n + 1, bool)
+        grams = hasher.grams(prefix, gram)
+        # The low bits hold the place: the first of equal grams is the least.
+        least = sliding_min((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), window - gram + 1)
+        # Windows that would cross the end of a text are left out.
         near = ends[(ends > a) & (ends < a + len(part))] - a
-        # Starts whose window would cross the end of a text.
-        crossing = np.zeros(n + 1, np.int32)
-        np.add.at(crossing, np.minimum(np.maximum(near - window + 1, 0), n), 1)
+        crossing = np.zeros(n + 1, np.int64)
+        np.add.at(crossing, np.clip(near - window + 1, 0, n), 1)
         np.add.at(crossing, np.minimum(near, n), -1)
         fits = np.cumsum(crossing)[:n] == 0
         new = np.ones(n, bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (fits[1:] != fits[:-1])
-        # A text that ends within one window of the next still parts the runs.
-        new[near[near < n]] = True
+        new[1:] = (least[1:] != least[:-1]) | (fits[1:] != fits[:-1])
         start = np.flatnonzero(new)
         count = np.diff(np.append(start, n))
-        keep = fits[start]
-        start, count = start[keep], count[keep]
-        if len(count) and count.max() > most:
-            pieces = -(-count // most)
-            row = np.repeat(np.arange(len(start)), pieces)
-            step = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
-            start, count = start[row] + step, np.minimum(count[row] - step, most)
-        yield a, prefix, Runs(start, count, anchor[start], hasher.stretch(prefix, start, start + count + window - 1))
+        start, count = start[fits[start]], count[fits[start]]
+        content = hasher.stretch(prefix, start, start + count + window - 1)
+        yield a, prefix, hasher, Runs(start, count, least[start] & ~PLACE, content)
 
 
 # ASCII white space, which parts words.
