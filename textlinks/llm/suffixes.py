@@ -18,7 +18,7 @@ from textlinks.llm.windows import BYTE_CODES, Hasher, slices
 STRING = Unit(words=False, window=100, gram=32)
 # Runs transformed together, about 150 bytes each, and the most runs of one
 # anchor that are. Beyond it their strings are grouped by hash.
-GROUP_RUNS = 8192
+GROUP_RUNS = 1024
 MOST_RUNS = 32768
 # A byte that UTF-8 does not use, between texts.
 BETWEEN = 255
@@ -47,24 +47,24 @@ def equal_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     Intervals of the transform start out as those of single bytes. Extending
     their strings backwards by one byte, breadth first, splits them: rows stay
     together if the rows they map to do. So common prefixes of length 1, 2, ...
-    are found in turn, up to ``length``. Rows that were parted are not looked
-    at again.
+    are found in turn, up to ``length``. Parted rows are put aside once they
+    are many.
     """
     order = suffix_order(data, length)
     transform = np.roll(data, 1)[order]
     # Row of the string that follows the first byte of each row's string.
-    after = np.argsort(transform, kind="stable")
+    after = np.argsort(transform, kind="stable").astype(np.int32)
     first = data[order]
-    parted = np.ones(len(data), bool)
+    parted = np.ones(len(data), np.int32)
     parted[1:] = first[1:] != first[:-1]
-    together = np.flatnonzero(~parted)
+    together = np.flatnonzero(parted == 0).astype(np.int32)
+    above, below = after[together - 1], after[together]
     for _ in range(length - 1):
         interval = np.cumsum(parted, dtype=np.int32)
-        split = interval[after[together]] != interval[after[together - 1]]
-        parted[together[split]] = True
-        together = together[~split]
-        if not len(together):
-            break
+        split = interval[above] != interval[below]
+        parted[together[np.flatnonzero(split)]] = 1
+        if 8 * np.count_nonzero(split) > len(split):
+            together, above, below = together[~split], above[~split], below[~split]
     return order, np.cumsum(parted, dtype=np.int32)
 
 
