@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from textlinks.functions.text import url_host
 from textlinks.plans import expected_sql as ref
 from textlinks.plans import tables
 
@@ -62,3 +64,24 @@ def test_suffix_filter_matches_python_url_parser(spark, folder):
         if host and (host.endswith(".au") or host == "au"):
             want[(r.segment, r.piece_no)] = (urls[0], host)
     assert got == want
+
+
+def test_counts_leave_page_text_in_place(spark):
+    """No exchange of the plan carries the text of ordinary records."""
+    for query in (tables.corpus_counts, tables.cooccurrence_edges):
+        plan = query(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression" not in plan and "Window" not in plan
+
+
+def test_hosts_of_irregular_urls(spark):
+    # Made-up URLs that a strict parser rejects as a whole.
+    hosts = {
+        "http://a_b.com.au/x": "a_b.com.au",
+        "https://Bücher.com.au/": "bücher.com.au",
+        "http://me:pw@www.x.au:8080/a b|c{d}[e]%zz": "www.x.au",
+        "http://x.au?q=@y": "x.au",
+        "http://[::1]:80/": "[::1]",
+        "no url": None,
+    }
+    frame = spark.createDataFrame([(u,) for u in hosts], "url string")
+    assert {r[0]: r[1] for r in frame.select("url", url_host(F.col("url"))).collect()} == hosts

@@ -6,8 +6,7 @@ import gzip
 import os
 import tempfile
 
-import pytest
-from hypothesis import HealthCheck, assume, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -99,15 +98,14 @@ def test_record_cutting_equals_plain_split(spark, rows):
     for seg in {s for s, _, _ in delivered}:
         ordered = [t for _, _, t in sorted((x for x in delivered if x[0] == seg), key=lambda x: x[1])]
         text = "".join(ordered)
-        # Markers that straddle two rows are a known gap (see the test below).
-        assume(text.count("WARC/1.0") == sum(t.count("WARC/1.0") for t in ordered))
         expected |= {(seg, i, p) for i, p in enumerate(text.split("WARC/1.0"))}
     df = spark.createDataFrame(delivered, "segment string, record_no int, content string")
     got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4).collect()}
     assert got == expected
+    texts = sorted(tuple(r) for r in crawl.piece_texts(df).collect())
+    assert texts == sorted((segment, text) for segment, _, text in expected)
 
 
-@pytest.mark.xfail(reason="a marker split across two delivered rows is not detected", strict=True)
 def test_marker_split_across_rows(spark):
     df = spark.createDataFrame([("s1", 0, "aWARC/1."), ("s1", 1, "0b")], "segment string, record_no int, content string")
     assert sorted(tuple(r) for r in crawl.record_pieces(df).collect()) == [("s1", 0, "a"), ("s1", 1, "b")]

@@ -183,3 +183,11 @@ def test_random_graphs_match_plain_search(spark):
             assert trace == expected
 
     check()
+
+
+def test_long_chain_is_one_component(spark):
+    n = 300
+    edges = spark.range(n - 1).selectExpr("printf('v%04d', id) AS src", "printf('v%04d', id + 1) AS dst")
+    vertices = spark.range(n).selectExpr("printf('v%04d', id) AS vertex").union(spark.sql("SELECT 'w'"))
+    got = {tuple(r) for r in search.connected_components(edges, vertices).select("component", "size").distinct().collect()}
+    assert got == {("v0000", n), ("w", 1)}

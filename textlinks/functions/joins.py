@@ -1,21 +1,16 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Lookup sides of joins, whose size Spark should know when it plans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast. Above it the
-# join falls back to a shuffled join chosen by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
+from .staging import staged
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` written out and read back, so that joins are planned by its bytes.
 
-    The row count is measured (one cheap job over the lookup side), so the
-    broadcast never grows with the big side of the join.
+    Spark broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``, and
+    shuffles both sides beyond it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return staged(df, "lookup")

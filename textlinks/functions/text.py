@@ -19,6 +19,10 @@ HEADER_END = "\r\n\r\n"
 # scheme of a target-URI header, which must be followed by '/'.
 DOMAIN_PATTERN = r"WARC-Target-URI: https?://([a-z0-9.]*)/"
 
+# Scheme, optional user info, then the host: a bracketed address or all up to
+# the port or the end of the authority.
+URL_HOST_PATTERN = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+
 # Tokens are maximal runs of ASCII letters, ASCII digits and '_'. Java's \W
 # is exactly the complement of that set (it is ASCII-only unless Unicode
 # classes are switched on), and it matches an order of magnitude faster than
@@ -75,8 +79,12 @@ def crawl_host(text: Column) -> Column:
 
 
 def url_host(url: Column) -> Column:
-    """Host of a URL as a URL parser reads it, lower-cased; NULL when none."""
-    return F.nullif(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(""))
+    """Host of a URL without user info and port, lower-cased; NULL when none.
+
+    Only the authority is read, so irregular characters in the host or after
+    it do not hide the host.
+    """
+    return F.nullif(F.lower(F.regexp_extract(url, URL_HOST_PATTERN, 1)), F.lit(""))
 
 
 def contains_fragment(host: Column, fragment: str) -> Column:

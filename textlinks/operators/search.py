@@ -17,7 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.components import least_reachable
 from ..functions.joins import small_side
+from ..functions.staging import staged
 from ..session import checkpoint_dir
 
 DEFAULT_MAX_HOPS = 21
@@ -60,7 +62,7 @@ def bfs_levels(
     ident = ["source", *keys, "vertex"]
     # The edge table is joined every round: it is checkpointed once, and
     # broadcast when its measured size allows, so rounds do not re-shuffle it.
-    adj = small_side(edges.select(*keys, F.col("src").alias("vertex"), "dst").checkpoint())
+    adj = small_side(edges.select(*keys, F.col("src").alias("vertex"), "dst"))
     level = seeds.select(*ident).distinct().withColumn("hops", F.lit(0)).checkpoint()
     levels = [level]
     if level.isEmpty():
@@ -324,37 +326,19 @@ def separation_histogram(pairs: DataFrame, n_vertices: int) -> DataFrame:
     return out
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Component of every vertex (least member name) and component size.
 
-    Minimum-label propagation over the symmetric edges: each round every
-    vertex takes the least label among itself and its neighbours, until no
-    label changes. Labels are checkpointed every round.
+    Edge direction does not matter. Star steps repeat until nothing changes,
+    so the number of rounds does not grow with the graph's diameter.
     """
-    checkpoint_dir(edges.sparkSession)
-    # Built once: checkpointed, and broadcast when its measured size allows.
-    sym = small_side(symmetric(edges).checkpoint())
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (
-            labels.join(sym, labels["vertex"] == sym["src"])
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min("label").alias("offer"))
-        )
-        nxt = (
-            labels.join(offers, "vertex", "left")
-            .select(
-                "vertex",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"),
-            )
-            .checkpoint()
-        )
-        labels = nxt.select("vertex", "label")
-        if nxt.filter("changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "size")
+    linked = least_reachable(edges.select("src", "dst")).withColumnRenamed("vertex", "member")
+    labels = vertices.join(linked, F.col("vertex") == F.col("member"), "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component")
+    )
+    labels = staged(labels, "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("vertex", "component", "size")
 
 
 def sampled_separation_histogram(

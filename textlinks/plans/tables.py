@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, corpus, entities, graph, layers, quality, regions, search
 from ..functions.joins import small_side
-from ..session import work_path
+from ..session import checkpoint_dir, work_path
 from ..sources import crawl, gazetteer, geojson, saved
 from . import jobs
 
@@ -28,13 +28,18 @@ def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.record_pieces(table(spark, tables_dir, "wet_records"))
 
 
+def piece_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of the same pieces, cut in place, for jobs that need no piece numbers."""
+    return crawl.piece_texts(table(spark, tables_dir, "wet_records"))
+
+
 def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gazetteer.load_dictionary(table(spark, tables_dir, "gazetteer_lines"))
 
 
 def mentions(spark: SparkSession, tables_dir: str, body_only: bool = False) -> DataFrame:
     return entities.document_mentions(
-        pieces(spark, tables_dir), dictionary(spark, tables_dir), body_only=body_only
+        piece_texts(spark, tables_dir), dictionary(spark, tables_dir), body_only=body_only
     )
 
 
@@ -50,11 +55,11 @@ def scan_wet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.corpus_counts(pieces(spark, tables_dir))
+    return corpus.corpus_counts(piece_texts(spark, tables_dir))
 
 
 def corpus_counts_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.corpus_counts_by_segment(pieces(spark, tables_dir))
+    return corpus.corpus_counts_by_segment(piece_texts(spark, tables_dir))
 
 
 def extract_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +88,9 @@ def validate_wet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsed_host_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.unparsed_host_records(pieces(spark, tables_dir))
+    """Quarantine the pages whose host cannot be read in a table of their own."""
+    lost = corpus.unparsed_host_records(pieces(spark, tables_dir))
+    return jobs.quarantine(lost, None, work_path(spark, "unparsed-hosts"))
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +102,7 @@ def mirrored_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.host_page_counts(pieces(spark, tables_dir))
+    return corpus.host_page_counts(piece_texts(spark, tables_dir))
 
 
 # Dictionary and entity mentions.
@@ -169,7 +176,7 @@ def pair_evidence_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = crawl_edges(spark, tables_dir)
     top = edges.orderBy(F.desc("doc_count"), "src", "dst").select("src", "dst").first()
     a, b = (top["src"], top["dst"]) if top else ("", "")
-    return entities.pair_evidence_documents(pieces(spark, tables_dir), dictionary(spark, tables_dir), a, b)
+    return entities.pair_evidence_documents(piece_texts(spark, tables_dir), dictionary(spark, tables_dir), a, b)
 
 
 def saved_vs_crawl_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +198,7 @@ def write_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_cooccurrence_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = jobs.build_crawl_graph(
-        pieces(spark, tables_dir), table(spark, tables_dir, "gazetteer_lines"), work_path(spark, "crawl-graph")
+        piece_texts(spark, tables_dir), table(spark, tables_dir, "gazetteer_lines"), work_path(spark, "crawl-graph")
     )
     return run.edges
 
@@ -219,7 +226,7 @@ def first_request(spark: SparkSession, tables_dir: str, vertices: DataFrame | No
 def crawl_to_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job; the search runs from the least to the greatest crawl-graph vertex."""
     run = jobs.build_crawl_graph(
-        pieces(spark, tables_dir),
+        piece_texts(spark, tables_dir),
         table(spark, tables_dir, "gazetteer_lines"),
         work_path(spark, "crawl-to-separation"),
     )
@@ -346,6 +353,7 @@ def edges_to_map_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_search_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Directed edges, vertices with a line, and all vertices of the saved adjacency."""
     edges, with_line = saved.adjacency_edges(table(spark, tables_dir, "adjacency_lines"))
+    checkpoint_dir(spark)
     edges = edges.checkpoint()
     with_line = with_line.checkpoint()
     return edges, with_line, search.edge_vertices(edges, with_line).checkpoint()
@@ -395,6 +403,7 @@ def k_hop_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = map_graph(spark, tables_dir)
     first = table(spark, tables_dir, "saved_edges").orderBy("line_id").select("src").first()
     start = first["src"] if first else ""
+    checkpoint_dir(spark)
     edges = search.symmetric(g).checkpoint()
     vertices = search.edge_vertices(g)
     dist = search.bfs_distances(edges, vertices, start, max_hops=2)
@@ -437,7 +446,7 @@ def approx_top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_documents(pieces(spark, tables_dir))
+    return approx.approx_distinct_documents(piece_texts(spark, tables_dir))
 
 
 # Added analyses.

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import RECORD_MARKER, count_literal, split_literal
+from ..functions.staging import staged
 from ..session import checkpoint_dir
 
 # Records per block of a file, and blocks per group of blocks: together they
@@ -52,7 +53,7 @@ def _block_offsets(summary: DataFrame, group_blocks: int) -> DataFrame:
         F.max("group_last_marked").over(groups_before).alias("group_prev_marked"),
     )
     in_group = Window.partitionBy("segment", "group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    staged = blocks.select(
+    totals = blocks.select(
         "segment",
         "group",
         "block",
@@ -60,7 +61,7 @@ def _block_offsets(summary: DataFrame, group_blocks: int) -> DataFrame:
         F.coalesce(F.sum("block_markers").over(in_group), F.lit(0)).alias("in_base"),
         F.max(marked).over(in_group).alias("in_prev_marked"),
     )
-    return staged.join(group_info, ["segment", "group"]).select(
+    return totals.join(group_info, ["segment", "group"]).select(
         "segment",
         "block",
         "conts",
@@ -89,6 +90,8 @@ def _relative_path(file_uri, base: str):
     """Strip the scheme and the base folder from a file URI."""
     base_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*", "", base).rstrip("/")
     base_path = re.sub(r"^file:", "", base_path)
+    # The URI is percent-encoded; a plus sign in it stands for itself.
+    file_uri = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     # The URI holds the base folder followed by '/' and the relative path; a
     # single file as base leaves only its own name.
     pattern = "^.*?" + re.escape(base_path) + "(?:/(.*))?$"
@@ -120,6 +123,52 @@ def pieces_of_texts(files: DataFrame, key: str = "path", text: str = "text") ->
     ).select("segment", F.col("piece_no").cast("long"), "text")
 
 
+def irregular_segments(records: DataFrame) -> DataFrame:
+    """Files with a row that continues the record of the row before it."""
+    text = F.col("content")
+    return records.filter((text != "") & ~text.startswith(RECORD_MARKER)).select("segment").distinct()
+
+
+def join_split_markers(rows: DataFrame) -> DataFrame:
+    """Move each marker that lies across rows into the row where it ends.
+
+    Every row is seen with as many characters of its neighbours as a marker
+    can reach into. Markers are overwritten there by as many placeholders
+    (code points that no text may contain), of which the row keeps its own.
+    """
+    reach = len(RECORD_MARKER) - 1
+    inside, last = "\ufdd0", "\ufdd1"
+    text, order = F.col("content"), Window.partitionBy("segment").orderBy("record_no")
+    near = lambda part, first, end: F.array_join(F.collect_list(part).over(order.rowsBetween(first, end)), "")
+    before = F.right(near(F.right(text, F.lit(reach)), -reach, -1), F.lit(reach))
+    after = F.left(near(F.left(text, F.lit(reach)), 1, reach), F.lit(reach))
+    seen = rows.filter(text != "").select("*", before.alias("before"), after.alias("after"))
+    marked = F.replace(F.concat("before", "content", "after"), F.lit(RECORD_MARKER), F.lit(inside * reach + last))
+    own = F.substr(marked, F.length("before") + 1, F.length("content"))
+    whole = F.replace(F.replace(own, F.lit(inside), F.lit("")), F.lit(last), F.lit(RECORD_MARKER))
+    return seen.select("segment", "record_no", whole.alias("content")).unionByName(rows.filter(text == ""))
+
+
+def piece_texts(records: DataFrame) -> DataFrame:
+    """The pieces of a record table without their numbers: segment and text.
+
+    Rows of files whose rows all begin a record are cut where they lie, so
+    their text is never shuffled. Only files with continued records go through
+    :func:`record_pieces`.
+    """
+    rows = records.select("segment", "record_no", "content")
+    irregular = staged(irregular_segments(rows), "irregular-segments")
+    some = not irregular.isEmpty()
+    regular = rows.join(irregular, "segment", "left_anti") if some else rows
+    cut = F.slice(split_literal(F.col("content"), RECORD_MARKER), F.lit(2), F.lit(2_147_483_647))
+    pieces = regular.select("segment", F.explode(cut).alias("text"))
+    leads = regular.select("segment").distinct().withColumn("text", F.lit(""))
+    pieces = pieces.unionByName(leads)
+    if some:
+        pieces = pieces.unionByName(record_pieces(rows.join(irregular, "segment", "left_semi")).select("segment", "text"))
+    return pieces
+
+
 def record_pieces(
     records: DataFrame,
     segment: str = "segment",
@@ -133,9 +182,7 @@ def record_pieces(
     A file is one ``segment`` value; its text is the ``content`` of its rows in
     ``order``, a row delivered twice counting twice (copies must be equal).
     Returns segment, piece_no (0-based position in the file) and text.
-    Rows are searched for markers one by one, so a marker split across two
-    rows (one ending with its start, the next holding its end) is not found;
-    rows that each begin a record never do this.
+    Markers may lie across rows.
 
     Plan: a file's rows are grouped into blocks of ``block_rows`` records, so
     no task ever holds more than one block of a file, however large the file.
@@ -158,7 +205,12 @@ def record_pieces(
         F.col(segment).alias("segment"),
         F.col(order).cast("long").alias("record_no"),
         F.col(content).alias("content"),
-    ).withColumn("block", F.floor(F.col("record_no") / F.lit(block_rows)))
+    )
+    irregular = staged(irregular_segments(rows), "irregular-segments")
+    if not irregular.isEmpty():
+        joined = staged(join_split_markers(rows.join(irregular, "segment", "left_semi")), "joined-markers")
+        rows = rows.join(irregular, "segment", "left_anti").unionByName(joined)
+    rows = rows.withColumn("block", F.floor(F.col("record_no") / F.lit(block_rows)))
 
     # Narrow pass: marker counts per row and the rare continuation fragments,
     # summarised to one row per block and checkpointed (a small table).
@@ -212,10 +264,10 @@ def record_pieces(
     in_order = Window.partitionBy("segment", "block").orderBy("record_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    staged = split.select(
+    counted_rows = split.select(
         "*", F.coalesce(F.sum(F.size("frags") - 1).over(in_order), F.lit(0)).alias("in_block")
     )
-    placed = staged.join(block_info.select("segment", "block", "base"), ["segment", "block"]).join(
+    placed = counted_rows.join(block_info.select("segment", "block", "base"), ["segment", "block"]).join(
         tails_by_block, ["segment", "block"], "left"
     )
     heads = placed.select(
