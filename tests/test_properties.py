@@ -102,6 +102,8 @@ def test_record_cutting_equals_plain_split(spark, rows):
     df = spark.createDataFrame(delivered, "segment string, record_no int, content string")
     got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4).collect()}
     assert got == expected
+    short = crawl.record_pieces(df, block_rows=4, shorten=lambda text: F.left(text, F.lit(2)))
+    assert {tuple(r) for r in short.collect()} == {(s, i, p[:2]) for s, i, p in expected}
     texts = sorted(tuple(r) for r in crawl.piece_texts(df).collect())
     assert texts == sorted((segment, text) for segment, _, text in expected)
 

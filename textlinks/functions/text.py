@@ -78,6 +78,11 @@ def crawl_host(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, DOMAIN_PATTERN, 1), F.lit(""))
 
 
+def host_header(text: Column) -> Column:
+    """The part of a text that :func:`crawl_host` reads; empty if there is none."""
+    return F.regexp_extract(text, DOMAIN_PATTERN, 0)
+
+
 def url_host(url: Column) -> Column:
     """Host of a URL without user info and port, lower-cased; NULL when none.
 

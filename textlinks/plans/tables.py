@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, corpus, entities, graph, layers, quality, regions, search
 from ..functions.joins import small_side
+from ..functions.text import header_block, host_header
 from ..session import checkpoint_dir, work_path
 from ..sources import crawl, gazetteer, geojson, saved
 from . import jobs
@@ -23,9 +24,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crawl pieces of the record table."""
-    return crawl.record_pieces(table(spark, tables_dir, "wet_records"))
+def pieces(spark: SparkSession, tables_dir: str, shorten=None) -> DataFrame:
+    """Crawl pieces of the record table, or what ``shorten`` leaves of each."""
+    return crawl.record_pieces(table(spark, tables_dir, "wet_records"), shorten=shorten)
 
 
 def piece_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,15 +64,15 @@ def corpus_counts_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.extract_domain(pieces(spark, tables_dir))
+    return corpus.extract_domain(pieces(spark, tables_dir, host_header))
 
 
 def filter_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.filter_domain(pieces(spark, tables_dir))
+    return corpus.filter_domain(pieces(spark, tables_dir, host_header))
 
 
 def filter_domain_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.filter_domain_suffix(pieces(spark, tables_dir))
+    return corpus.filter_domain_suffix(pieces(spark, tables_dir, header_block))
 
 
 def validate_wet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,9 @@ def unparsed_host_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.exact_duplicate_records(pieces(spark, tables_dir))
+    # Keys stand for the texts: equal texts have equal keys, and only empty ones none.
+    key = lambda text: F.when(text != "", corpus.text_key(text)).otherwise("")
+    return corpus.exact_duplicate_records(pieces(spark, tables_dir, key))
 
 
 def mirrored_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:

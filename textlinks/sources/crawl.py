@@ -19,8 +19,9 @@ Two inputs are supported:
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import RECORD_MARKER, count_literal, split_literal
@@ -176,6 +177,7 @@ def record_pieces(
     content: str = "content",
     block_rows: int = BLOCK_ROWS,
     group_blocks: int = GROUP_BLOCKS,
+    shorten: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Cut a table of delivered crawl records into the pieces of its files.
 
@@ -184,6 +186,9 @@ def record_pieces(
     Returns segment, piece_no (0-based position in the file) and text.
     Markers may lie across rows.
 
+    ``shorten`` replaces each piece's text by what the caller needs of it.
+    Where all rows of a file begin a record, this happens before the shuffle.
+
     Plan: a file's rows are grouped into blocks of ``block_rows`` records, so
     no task ever holds more than one block of a file, however large the file.
 
@@ -209,12 +214,26 @@ def record_pieces(
     irregular = staged(irregular_segments(rows), "irregular-segments")
     if not irregular.isEmpty():
         joined = staged(join_split_markers(rows.join(irregular, "segment", "left_semi")), "joined-markers")
-        rows = rows.join(irregular, "segment", "left_anti").unionByName(joined)
+        whole = _number_pieces(joined, block_rows, group_blocks, None)
+        if shorten:
+            whole = whole.withColumn("text", shorten(F.col("text")))
+        rows = rows.join(irregular, "segment", "left_anti")
+        return _number_pieces(rows, block_rows, group_blocks, shorten).unionByName(whole)
+    return _number_pieces(rows, block_rows, group_blocks, shorten)
+
+
+def _number_pieces(
+    rows: DataFrame, block_rows: int, group_blocks: int, shorten: Callable[[Column], Column] | None
+) -> DataFrame:
+    """Cut and number the pieces of rows whose markers are whole.
+
+    With ``shorten``, every row must begin with a marker.
+    """
     rows = rows.withColumn("block", F.floor(F.col("record_no") / F.lit(block_rows)))
 
     # Narrow pass: marker counts per row and the rare continuation fragments,
     # summarised to one row per block and checkpointed (a small table).
-    checkpoint_dir(records.sparkSession)
+    checkpoint_dir(rows.sparkSession)
     starts = F.col("content").startswith(RECORD_MARKER)
     narrow = rows.select(
         "segment",
@@ -257,10 +276,11 @@ def record_pieces(
         .agg(F.map_from_entries(F.collect_list(F.struct("piece_no", "tail"))).alias("tails"))
     )
 
-    # Main pass: the one shuffle of the text.
-    split = rows.repartition("segment", "block").select(
-        "segment", "block", "record_no", split_literal(F.col("content"), RECORD_MARKER).alias("frags")
-    )
+    # Main pass: the one shuffle of the text, or of what is needed of it.
+    frags = split_literal(F.col("content"), RECORD_MARKER)
+    split = rows.select(
+        "segment", "block", "record_no", (F.transform(frags, shorten) if shorten else frags).alias("frags")
+    ).repartition("segment", "block")
     in_order = Window.partitionBy("segment", "block").orderBy("record_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
