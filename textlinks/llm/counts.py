@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +26,10 @@ WORD = re.compile(f" ?[^{SPACE}]+")
 PIECE = regex.compile(SPLIT)
 # Longest unit whose prefixes are simply encoded one by one.
 SHORT = 24
-# Units remembered by a Python worker before it starts afresh.
-REMEMBERED = 500_000
+# Counts as they stand in a table. A character takes at most four tokens.
+COUNTS = [np.int32(n).tobytes() for n in range(4 * SHORT + 1)]
+# Tables remembered by a Python worker before it starts afresh.
+REMEMBERED = 1_200_000
 # Characters whose counts are returned to Spark at once.
 BATCH_CHARS = 1 << 21
 
@@ -51,9 +52,8 @@ class PrefixCounter:
         self.adjoin = lru_cache(maxsize=1 << 16)(lambda a, b: self.merge(a + b) == [a, b])
 
     def forget(self) -> None:
-        self.tables: dict[str, bytes] = {}
         # A space alone would run into the end of its line when encoded.
-        self.prefixes = {" ": 1}
+        self.tables: dict[str, bytes] = {"": b"", " ": COUNTS[1]}
 
     def merge(self, data: bytes) -> list[bytes]:
         """Byte-pair tokens of a short piece."""
@@ -100,20 +100,25 @@ class PrefixCounter:
         return counts
 
     def learn(self, units: list[str]) -> None:
-        """Tabulate new units. Most are a word after at most one space; the
-        prefixes of all these are encoded in one go, as lines of one text."""
-        words = [u for u in units if len(u) <= SHORT and WORD.fullmatch(u)]
-        for unit in set(units).difference(words):
-            self.tables[unit] = np.array(self.unit(unit), np.int32).tobytes()
-        new = {u[:i] for u in words for i in range(1, len(u) + 1)}.difference(self.prefixes)
+        """Tabulate new units. Most are a word after at most one space. Words
+        share their beginnings, so a table is that of the word without its
+        last character plus one count, and only new beginnings are encoded:
+        all in one go, as lines of one text."""
+        tables, new = self.tables, {}
+        for unit in units:
+            if len(unit) > SHORT or not WORD.fullmatch(unit):
+                tables[unit] = np.array(self.unit(unit), np.int32).tobytes()
+                continue
+            known = len(unit)
+            while unit[:known] not in tables and unit[:known] not in new:
+                known -= 1
+            for end in range(known + 1, len(unit) + 1):
+                new[unit[:end]] = None
         if new:
-            lines = list(new)
-            ids = self.encoder.encode_to_numpy("\n".join(lines) + "\n", disallowed_special=())
+            ids = self.encoder.encode_to_numpy("\n".join(new) + "\n", disallowed_special=())
             sizes = np.diff(np.flatnonzero(ids == self.line_end), prepend=-1) - 1
-            self.prefixes.update(zip(lines, sizes.tolist()))
-        size = self.prefixes.__getitem__
-        for u in words:
-            self.tables[u] = array("i", [size(u[:i]) for i in range(1, len(u) + 1)]).tobytes()
+            for start, size in zip(new, sizes.tolist()):
+                tables[start] = tables[start[:-1]] + COUNTS[size]
 
     def ordinary(self, text: str) -> np.ndarray:
         units = UNIT.findall(text)
