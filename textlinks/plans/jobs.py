@@ -30,6 +30,7 @@ class GraphRun:
     edges: DataFrame
     edge_lines_path: str
     adjacency_path: str
+    out_dir: str
 
 
 def build_crawl_graph(
@@ -42,8 +43,8 @@ def build_crawl_graph(
 
     ``pieces`` needs a ``text`` column (record pieces of the crawl);
     ``dictionary_lines`` a ``line`` column (raw gazetteer lines). Writes
-    ``edges/`` (``a,b,weight`` lines), ``adjacency/`` (``vertex n1 n2 ...``)
-    and ``edges.parquet`` under ``out_dir``.
+    ``counts`` (records and passing), ``edges/`` (``a,b,weight`` lines),
+    ``adjacency/`` (``vertex n1 n2 ...``) and ``edges.parquet`` under ``out_dir``.
     """
     spark = pieces.sparkSession
     out = out_dir.rstrip("/")
@@ -57,6 +58,7 @@ def build_crawl_graph(
     counts = flagged.agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("passes")).alias("passing")
     ).first()
+    spark.createDataFrame([tuple(counts)], "records long, passing long").write.mode("overwrite").parquet(f"{out}/counts")
     dictionary = gazetteer.load_dictionary(dictionary_lines)
     passing = flagged.filter(F.col("passes")).select("text")
     sets = entities.entity_sets(entities.document_mentions(passing, dictionary, fragment))
@@ -65,7 +67,7 @@ def build_crawl_graph(
     edges = spark.read.parquet(f"{out}/edges.parquet")
     saved.write_edge_lines(edges, f"{out}/edges")
     saved.write_adjacency_lines(graph.adjacency_lists(edges), f"{out}/adjacency")
-    return GraphRun(counts["records"], counts["passing"], edges, f"{out}/edges", f"{out}/adjacency")
+    return GraphRun(counts["records"], counts["passing"], edges, f"{out}/edges", f"{out}/adjacency", out)
 
 
 def crawl_cooccurrence_graph(
@@ -119,12 +121,16 @@ def saved_graph_separation(
 def search_crawl_graph(
     run: GraphRun, start: str, target: str, max_hops: int = search.DEFAULT_MAX_HOPS
 ) -> tuple[DataFrame, SearchRun]:
-    """Search a freshly built crawl graph; returns the one-row answer with the counts."""
+    """Search a freshly built crawl graph; returns the one-row answer with the counts.
+
+    The work of each round is written to ``trace`` beside the graph's files.
+    """
     start, target = start.lower(), target.lower()
     edges = run.edges.select("src", "dst")
     with_line = edges.select("src").distinct()
     vertices = search.edge_vertices(edges)
     answer, trace = search.search_pair(edges, with_line, vertices, start, target, True, max_hops)
+    trace.write.mode("overwrite").parquet(f"{run.out_dir}/trace")
     row = answer.select(
         F.lit(run.records).cast("long").alias("records"),
         F.lit(run.passing).cast("long").alias("passing"),
@@ -144,7 +150,8 @@ def crawl_to_separation(
 ) -> tuple[DataFrame, GraphRun, SearchRun]:
     """The whole job: counts, graph files, then the search on the fresh graph.
 
-    Returns a one-row answer with records and passing, the graph run and the
+    Writes the graph's files (see :func:`build_crawl_graph`) and ``trace``, the
+    search's work per round. Returns a one-row answer with records and passing, the graph run and the
     search run (whose trace holds each round's work).
     """
     run = build_crawl_graph(pieces, dictionary_lines, out_dir, fragment)
@@ -152,6 +159,22 @@ def crawl_to_separation(
     return row, run, searched
 
 
+def crawl_files_to_separation(
+    spark: SparkSession,
+    dictionary_path: str,
+    crawl_path: str,
+    out_dir: str,
+    start: str,
+    target: str,
+    fragment: str = corpus.DEFAULT_FRAGMENT,
+    max_hops: int = search.DEFAULT_MAX_HOPS,
+) -> tuple[DataFrame, GraphRun, SearchRun]:
+    """:func:`crawl_to_separation` over crawl files and a gazetteer file."""
+    pieces = crawl.read_crawl_pieces(spark, crawl_path)
+    lines = spark.read.text(dictionary_path).select(F.col("value").alias("line"))
+    return crawl_to_separation(pieces, lines, out_dir, start, target, fragment, max_hops)
+
+
 @dataclass
 class MapTables:
     """Paths and frames written by the map job."""

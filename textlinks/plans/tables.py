@@ -385,8 +385,11 @@ def bfs_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_graph_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search the saved graph; the work of each round goes to a table of its own."""
     start, target = first_request(spark, tables_dir)
-    return jobs.search_saved_graph(table(spark, tables_dir, "adjacency_lines"), start, target).answer
+    run = jobs.search_saved_graph(table(spark, tables_dir, "adjacency_lines"), start, target)
+    run.trace.write.parquet(work_path(spark, "search-trace"))
+    return run.answer
 
 
 def batch_separation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
