@@ -98,12 +98,11 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
 def heaviest_edges(edges: DataFrame, k: int = 100) -> DataFrame:
     """Edges whose rank by doc_count (1 + number strictly heavier) is at most k.
 
-    Ranks are computed over the distinct doc_count values, not over edges, so
-    no single task sorts the whole edge table. At most k values can have a
-    rank of k or less, so the joined rank table has a proven bound of k rows
-    and is broadcast.
+    Ranks are computed over the k greatest distinct doc_count values, not over
+    edges: no other value can have a rank of k or less. So no task sorts more
+    than k rows, and the joined rank table is small enough to broadcast.
     """
-    values = edges.groupBy("doc_count").agg(F.count(F.lit(1)).alias("n"))
+    values = edges.groupBy("doc_count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("doc_count")).limit(k)
     heavier = Window.orderBy(F.desc("doc_count")).rowsBetween(Window.unboundedPreceding, -1)
     ranked = values.select(
         "doc_count", (F.coalesce(F.sum("n").over(heavier), F.lit(0)) + 1).alias("rank")
