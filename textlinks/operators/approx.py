@@ -5,8 +5,9 @@
   individual coupons until it fills;
 * quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna summaries),
   which returns values of the data;
-* most mentioned entities: per-entity document counts, whose state is
-  bounded by the dictionary, then a top-k that keeps only k rows per task;
+* most mentioned entities: repeated mentions are first removed exactly, in a
+  shuffle that grows with the documents; the counts are bounded by the
+  dictionary, and the top-k keeps only k rows per task;
 * distinct documents: HyperLogLog++ over the document key.
 """
 

@@ -16,27 +16,6 @@ from ..functions.joins import small_side
 EDGE_COLUMNS = ["src", "dst", "doc_count", "weight"]
 
 
-def entity_neighborhoods(entity_sets: DataFrame) -> DataFrame:
-    """Each entity of a document with that document's whole set, itself included."""
-    return entity_sets.select("doc_key", F.explode("entities").alias("entity"), "entities")
-
-
-def canonical_edges(edges: DataFrame) -> DataFrame:
-    """Order each pair by code point: src becomes the lesser name, dst the greater."""
-    others = [c for c in edges.columns if c not in ("src", "dst")]
-    return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), *others)
-
-
-def drop_self_loops(edges: DataFrame) -> DataFrame:
-    """Remove (x, x) pairs, so an entity seen only alone is not a vertex."""
-    return edges.filter(F.col("src") != F.col("dst"))
-
-
-def preview(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows by ``keys``: a repeatable look at a table (top-n per task, then merged)."""
-    return df.orderBy(*keys).limit(n)
-
-
 def entity_pairs(sets: DataFrame, entities: str = "entities", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every pair (src < dst) of a sorted, distinct entity array, one row each.
 

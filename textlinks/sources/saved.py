@@ -35,7 +35,7 @@ def undirected_graph(edges: DataFrame) -> DataFrame:
     ``line_id`` (a later line overwrites an earlier one). Names compare
     exactly and self-loops stay.
     """
-    # Same ordering as operators.graph.canonical_edges.
+    # The lesser name by code point comes first.
     pairs = edges.filter(F.col("weight").isNotNull()).select(
         F.least("src", "dst").alias("src"),
         F.greatest("src", "dst").alias("dst"),
