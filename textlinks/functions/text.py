@@ -108,14 +108,17 @@ def crawl_day(value: Column) -> Column:
     return F.when(crawl_time(value).isNotNull(), F.to_date(value.substr(1, 10)))
 
 
-def word_tokens(text: Column) -> Column:
-    """Array of lower-cased word tokens, in text order, with no empty token.
+def word_tokens(text: Column, fold: bool = True) -> Column:
+    """Array of word tokens, in text order, with no empty token.
+
+    They are lower-cased unless ``fold`` is false.
 
     Every separator run becomes one space before lower-casing, so characters
     outside ASCII (the Kelvin sign included) always separate tokens and never
     turn into letters. Built from code-generated string functions only.
     """
-    spaced = F.trim(F.lower(F.regexp_replace(text, TOKEN_SEPARATOR, " ")))
+    spaced = F.trim(F.regexp_replace(text, TOKEN_SEPARATOR, " "))
+    spaced = F.lower(spaced) if fold else spaced
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 

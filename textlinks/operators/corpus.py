@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_side
 from ..functions.text import (
     CRLF,
     HEADER_END,
@@ -132,22 +133,21 @@ def page_bodies(pieces: DataFrame) -> DataFrame:
     pos = F.instr(text, HEADER_END)
     pages = pieces.filter(text.contains("WARC-Type: conversion") & (pos > 0))
     return pages.select(
-        "segment",
-        "piece_no",
         header_value(text, "WARC-Target-URI").alias("url"),
         F.regexp_replace(text.substr(pos + F.lit(4), F.lit(2_147_483_647)), r"[\r\n]+$", "").alias("body"),
     )
 
 
 def mirrored_bodies(pieces: DataFrame) -> DataFrame:
-    """Page bodies served under two or more distinct URLs."""
-    bodies = page_bodies(pieces).filter(F.col("body") != "")
-    grouped = bodies.groupBy(text_key(F.col("body")).alias("k")).agg(
-        F.any_value("body").alias("body"),
-        F.count_distinct("url").alias("urls"),
-        F.count(F.lit(1)).alias("pages"),
-    )
-    return grouped.filter(F.col("urls") >= 2).select("body", "urls", "pages")
+    """Page bodies served under two or more distinct URLs.
+
+    Bodies are counted by key; only those found to be mirrored are moved.
+    """
+    bodies = page_bodies(pieces).filter(F.col("body") != "").withColumn("key", text_key(F.col("body")))
+    counted = bodies.groupBy("key").agg(F.count_distinct("url").alias("urls"), F.count(F.lit(1)).alias("pages"))
+    mirrored = small_side(counted.filter(F.col("urls") >= 2))
+    texts = bodies.join(mirrored.select("key"), "key", "left_semi").groupBy("key").agg(F.any_value("body").alias("body"))
+    return texts.join(mirrored, "key").select("body", "urls", "pages")
 
 
 def host_page_counts(pieces: DataFrame, fragment: str = DEFAULT_FRAGMENT) -> DataFrame:

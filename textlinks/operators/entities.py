@@ -66,8 +66,9 @@ def document_mentions(
     dictionary: DataFrame,
     fragment: str = DEFAULT_FRAGMENT,
     body_only: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Distinct (doc_key, host, day, entity) for pieces passing the domain filter.
+    """Distinct (doc_key, host, day, entity, *keep) for pieces passing the domain filter.
 
     A document is a distinct piece text: its key is a SHA-256 of the text, so
     identical records merge. The key and the host are computed before tokens
@@ -76,14 +77,15 @@ def document_mentions(
     """
     text = F.col("text")
     keyed = pieces.select(
+        *keep,
         text_key(text).alias("doc_key"),
         crawl_host(text).alias("host"),
         crawl_day(header_value(text, "WARC-Date")).alias("day"),
         (body_after_header(text) if body_only else text).alias("scope"),
     ).filter(F.col("host").contains(fragment))
-    tokens = keyed.select("doc_key", "host", "day", F.explode(word_tokens(F.col("scope"))).alias("entity"))
+    tokens = keyed.select("doc_key", "host", "day", *keep, F.explode(word_tokens(F.col("scope"))).alias("entity"))
     hits = tokens.join(_dictionary_side(dictionary), "entity", "left_semi")
-    return hits.select("doc_key", "host", "day", "entity").distinct()
+    return hits.select("doc_key", "host", "day", "entity", *keep).distinct()
 
 
 def entity_sets(mentions: DataFrame) -> DataFrame:
@@ -99,6 +101,28 @@ def entities_per_document(
     return entity_sets(document_mentions(pieces, dictionary, fragment))
 
 
+def small_initials(pieces: DataFrame, dictionary: DataFrame, fragment: str = DEFAULT_FRAGMENT) -> DataFrame:
+    """How often each entity is written with a small initial in page text.
+
+    Names that mostly are tend to be ordinary words, which create false links.
+    Only text after a page's header counts, and identical pages count once:
+    mentions are told apart by document and position, so no text is shuffled.
+    Returns entity, mentions, small_initial and share.
+    """
+    text = F.col("text")
+    keyed = pieces.select(
+        text_key(text).alias("doc_key"), crawl_host(text).alias("host"), body_after_header(text).alias("body")
+    ).filter(F.col("host").contains(fragment))
+    words = keyed.select("doc_key", F.posexplode(word_tokens(F.col("body"), fold=False)).alias("position", "word"))
+    named = words.select("doc_key", "position", F.lower("word").alias("entity"), F.col("word").rlike("^[a-z]").alias("small"))
+    once = named.join(_dictionary_side(dictionary), "entity", "left_semi").distinct()
+    return once.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if("small").alias("small_initial"),
+        (F.count_if("small") / F.count(F.lit(1))).alias("share"),
+    )
+
+
 def entity_document_frequency(mentions: DataFrame) -> DataFrame:
     """Per entity: documents mentioning it and their distinct hosts."""
     return mentions.groupBy("entity").agg(

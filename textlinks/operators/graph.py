@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.components import least_reachable
 from ..functions.joins import small_side
+from ..functions.staging import staged
 
 EDGE_COLUMNS = ["src", "dst", "doc_count", "weight"]
 
@@ -108,6 +110,30 @@ def top_neighbors_per_entity(edges: DataFrame, k: int = 10) -> DataFrame:
     return sides.join(ranked, ["vertex", "doc_count"]).select("vertex", "neighbor", "doc_count", "rank")
 
 
+def strongest_backbone(edges: DataFrame) -> DataFrame:
+    """The strongest edges that still connect all vertices, without a cycle.
+
+    Edges rank by doc_count, then by src and dst. In each round every group of
+    connected vertices takes its highest-ranked edge to another group, and the
+    groups that these edges join become one. Groups at least halve, so rounds
+    grow with the logarithm of the number of vertices.
+    """
+    rank = F.struct((-F.col("doc_count")).alias("lightness"), "src", "dst").alias("edge")
+    links = staged(edges.where(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"), rank), "links")
+    chosen = links.select("edge").limit(0)
+    while not links.isEmpty():
+        sides = links.select(F.explode(F.array("a", "b")).alias("group"), F.struct("edge", "a", "b").alias("link"))
+        best = staged(sides.groupBy("group").agg(F.min("link").alias("link")).select("link.*").distinct(), "best-links")
+        chosen = chosen.unionByName(best.select("edge"))
+        groups = staged(least_reachable(best.select("a", "b")), "groups")
+        for end in ("a", "b"):
+            links = links.join(groups.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+        apart = links.where(F.col("a") != F.col("b")).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = staged(apart.agg(F.min("edge").alias("edge")), "links")
+    doc_count = -F.col("edge.lightness")
+    return chosen.select("edge.src", "edge.dst", doc_count.alias("doc_count"), (doc_count * 2).alias("weight"))
+
+
 def compare_edges(saved: DataFrame, crawl: DataFrame) -> DataFrame:
     """Full comparison of a saved undirected graph with a freshly built one.
 

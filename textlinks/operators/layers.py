@@ -2,18 +2,20 @@
 
 Global statistics (minimum, maximum, quartiles, whiskers) are one-row
 aggregates read back as numbers and used as literals in the next pass, so
-every edge is processed where it lies. Quartiles use Spark's exact ``percentile`` (linear
-interpolation at p(n-1)), whose state is one count per distinct value.
+every edge is processed where it lies. Quartiles are exact (linear
+interpolation at p(n-1)): values are counted, the counts are sorted in ranges,
+and only the ranges that hold a quartile are looked into.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import small_side
+from ..functions.staging import staged
 from ..sources.saved import graph_vertices
 
 DEFAULT_THRESHOLD = 0.25
@@ -84,17 +86,38 @@ def quartiles(values: DataFrame, col: str) -> dict:
     The quartiles are exact, linearly interpolated at position p(n-1).
     """
     x = F.col(col)
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    row = values.agg(F.count(x), F.min(x), F.max(x), q).first()
-    n, vmin, vmax, qs = row
-    q1, median, q3 = (qs if qs else (None, None, None))
-    return {"n": n, "min": vmin, "max": vmax, "q1": q1, "median": median, "q3": q3}
+    counts = values.where(x.isNotNull()).groupBy(x.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = staged(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row per range of values, at most as many as there are partitions.
+    parts = ranges.groupBy("part").agg(F.sum("n").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
+    parts = parts.orderBy("part").collect()
+    n = sum(p["n"] for p in parts)
+    if not n:
+        return {"n": 0, "min": None, "max": None, "q1": None, "median": None, "q3": None}
+    positions = [share * (n - 1) for share in (0.25, 0.5, 0.75)]
+    ranks = sorted({f(position) for position in positions for f in (math.floor, math.ceil)})
+    wanted, before = [], 0
+    for part in parts:
+        wanted += [(rank, part["part"], rank - before) for rank in ranks if before <= rank < before + part["n"]]
+        before += part["n"]
+    upto = ranges.where(F.col("part").isin([part for _, part, _ in wanted])).withColumn(
+        "upto", F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    )
+    hit = [F.when((F.col("part") == part) & (F.col("upto") > place), F.col("value")) for _, part, place in wanted]
+    row = upto.agg(*[F.min(value) for value in hit]).first()
+    at = {rank: value for (rank, _, _), value in zip(wanted, row)}
+    low, high = [at[math.floor(p)] for p in positions], [at[math.ceil(p)] for p in positions]
+    q1, median, q3 = (a + (b - a) * (p - math.floor(p)) for a, b, p in zip(low, high, positions))
+    return {"n": n, "min": parts[0]["min"], "max": parts[-1]["max"], "q1": q1, "median": median, "q3": q3}
+
 
+def weight_box_stats(values: DataFrame, col: str = "transformed", stats: dict | None = None) -> DataFrame:
+    """n, quartiles, whiskers at 1.5 IQR and outlier count of one column.
 
-def weight_box_stats(values: DataFrame, col: str = "transformed") -> DataFrame:
-    """n, quartiles, whiskers at 1.5 IQR and outlier count of one column."""
+    ``stats`` are its :func:`quartiles`, if they are known.
+    """
     spark = values.sparkSession
-    st = quartiles(values, col)
+    st = stats or quartiles(values, col)
     schema = (
         "n long, q1 double, median double, q3 double, whisker_low double, whisker_high double, outliers long"
     )
@@ -135,7 +158,9 @@ def histogram_edges(st: dict, bins: int | None = None) -> list[tuple[int, float,
     return [(i, vmin + (i - 1) * width, vmax if i == b else vmin + i * width) for i in range(1, b + 1)]
 
 
-def weight_histogram(values: DataFrame, col: str = "transformed", bins: int | None = None) -> DataFrame:
+def weight_histogram(
+    values: DataFrame, col: str = "transformed", bins: int | None = None, stats: dict | None = None
+) -> DataFrame:
     """Equal-width bin counts over [min, max], empty bins included.
 
     Without ``bins`` the Freedman-Diaconis width 2 IQR / n^(1/3) is used
@@ -143,9 +168,10 @@ def weight_histogram(values: DataFrame, col: str = "transformed", bins: int | No
     or all values are equal. Bins are [lo, hi) except the last, which
     includes the maximum. Each value finds its bin with a chain of
     comparisons against the (at most 50) lower edges, then one group-by.
+    ``stats`` are the column's :func:`quartiles`, if they are known.
     """
     spark = values.sparkSession
-    edges = histogram_edges(quartiles(values, col), bins)
+    edges = histogram_edges(stats or quartiles(values, col), bins)
     schema = "bin int, lo double, hi double"
     table = spark.createDataFrame(edges, schema)
     if not edges:

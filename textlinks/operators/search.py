@@ -46,6 +46,7 @@ def bfs_levels(
     max_hops: int = DEFAULT_MAX_HOPS,
     stop_at: str | None = None,
     keys: tuple[str, ...] = (),
+    targets: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Levels of a multi-source BFS: list of (source, *keys, vertex, hops) frames.
 
@@ -55,7 +56,8 @@ def bfs_levels(
     only the edges with its own key values. Level r holds the pairs first
     reached after r edges. The search stops after ``max_hops`` rounds, when a
     level is empty, or, for a single-source search, once ``stop_at`` has been
-    reached.
+    reached. With ``targets`` (source, *keys, vertex), a source is searched no
+    further once all its targets are reached.
     """
     checkpoint_dir(edges.sparkSession)
     keys = tuple(keys)
@@ -67,10 +69,14 @@ def bfs_levels(
     levels = [level]
     if level.isEmpty():
         return levels
+    if targets is not None:
+        targets = targets.select(*ident).distinct().join(level, ident, "left_anti").checkpoint()
     if stop_at is not None and not level.filter(F.col("vertex") == stop_at).isEmpty():
         return levels
     for r in range(1, max_hops + 1):
         reached = reduce(DataFrame.unionByName, levels).select(*ident)
+        if targets is not None:
+            level = level.join(targets.select("source", *keys).distinct(), ["source", *keys], "left_semi")
         step = bfs_expand(level, adj, reached, r, keys).checkpoint()
         # One small job answers both questions: is the level empty, and does
         # it hold the target.
@@ -80,6 +86,8 @@ def bfs_levels(
             break
         levels.append(step)
         level = step
+        if targets is not None:
+            targets = targets.join(step, ident, "left_anti").checkpoint()
         if hits:
             break
     return levels
@@ -272,30 +280,39 @@ def bfs_trace(
     return trace_from_levels(levels, edges, with_line, start, target, max_hops)
 
 
-def batch_requests(
-    edges: DataFrame,
-    vertices: DataFrame,
-    requests: DataFrame,
-    max_hops: int = DEFAULT_MAX_HOPS,
-) -> DataFrame:
-    """Answer many (source, target, directed) requests with one multi-source search.
+def search_requests(
+    edges: DataFrame, vertices: DataFrame, requests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Search for all (source, target, directed) requests at once: graph and levels.
 
     Directed requests follow the edges as stored and undirected ones the
     symmetric edges; both graphs are tagged with ``directed`` and searched
     together, so the number of Spark jobs depends on the depth of the graph,
-    not on the number of requests.
+    not on the number of requests. A source stops once its targets are reached;
+    unknown targets are not searched for.
     """
     tagged = edges.select("src", "dst").withColumn("directed", F.lit(True)).unionByName(
         symmetric(edges).withColumn("directed", F.lit(False))
     )
+    asked = requests.select("source", "directed", F.col("target").alias("vertex")).join(vertices, "vertex", "left_semi")
     seeds = (
-        requests.select("source", "directed")
+        asked.select("source", "directed")
         .distinct()
         .join(vertices, F.col("source") == F.col("vertex"))
         .select("source", "directed", "vertex")
     )
-    dist = distances(bfs_levels(tagged, seeds, max_hops, keys=("directed",)))
-    return answer_requests(requests, dist, tagged, vertices, keys=("directed",))
+    return tagged, bfs_levels(tagged, seeds, max_hops, keys=("directed",), targets=asked)
+
+
+def batch_requests(
+    edges: DataFrame,
+    vertices: DataFrame,
+    requests: DataFrame,
+    max_hops: int = DEFAULT_MAX_HOPS,
+) -> DataFrame:
+    """Answer many (source, target, directed) requests with one multi-source search."""
+    tagged, levels = search_requests(edges, vertices, requests, max_hops)
+    return answer_requests(requests, distances(levels), tagged, vertices, keys=("directed",))
 
 
 def all_pairs(edges: DataFrame, vertices: DataFrame, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
@@ -344,32 +361,29 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 def sampled_separation_histogram(
     edges: DataFrame,
     vertices: DataFrame,
-    fraction: float = 0.1,
+    starts: int = 32,
     seed: int = 7,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
-    """Estimated all-pairs hop distribution from searches of sampled sources.
+    """Estimated all-pairs hop distribution from searches of sampled starts.
 
-    A Bernoulli sample of vertices is searched; each hop count's pair count
-    is scaled by n / s (n vertices, s sampled sources). The unreachable row
-    (hops NULL) is estimated the same way.
+    ``starts`` vertices, chosen by a hash of their name, are searched, so the
+    work grows with the graph and not with its square. Each hop count's pairs
+    are scaled by n / s (n vertices, s starts). The unreachable row (hops NULL)
+    is estimated the same way. A graph without vertices gives no rows.
     """
-    sample = vertices.sample(withReplacement=False, fraction=fraction, seed=seed)
-    seeds = sample.select(F.col("vertex").alias("source"), "vertex").checkpoint()
+    draw = F.xxhash64(F.lit(seed), "vertex")
+    seeds = vertices.orderBy(draw, "vertex").limit(starts).select(F.col("vertex").alias("source"), "vertex").checkpoint()
+    n, sources = vertices.count(), seeds.count()
     dist = distances(bfs_levels(edges, seeds, max_hops))
-    n = vertices.count()
-    sources = seeds.count()
-    per = (
-        dist.filter(F.col("hops") >= 1).groupBy("hops").agg(F.count(F.lit(1)).alias("sampled_pairs")).checkpoint()
-    )
+    per = dist.filter(F.col("hops") >= 1).groupBy("hops").agg(F.count(F.lit(1)).alias("sampled_pairs")).checkpoint()
     reach = per.agg(F.coalesce(F.sum("sampled_pairs"), F.lit(0))).first()[0]
-    spark = edges.sparkSession
-    unreach = spark.createDataFrame([(None, sources * (n - 1) - reach)], "hops int, sampled_pairs long")
+    missing = [(None, sources * (n - 1) - reach)] if sources else []
+    unreach = edges.sparkSession.createDataFrame(missing, "hops int, sampled_pairs long")
     allrows = per.select(F.col("hops").cast("int"), F.col("sampled_pairs").cast("long")).unionByName(unreach)
-    scale = n / sources if sources else None
     return allrows.select(
         "hops",
         "sampled_pairs",
         F.lit(sources).cast("long").alias("sources"),
-        (F.col("sampled_pairs") * F.lit(scale)).cast("double").alias("estimated_pairs"),
+        (F.col("sampled_pairs") * F.lit(n / max(1, sources))).alias("estimated_pairs"),
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ..operators import corpus, entities, graph, layers, search
 from ..session import checkpoint_dir
-from ..sources import crawl, gazetteer, geojson, saved
+from ..functions.staging import staged
+from ..sources import crawl, gazetteer, geojson, lines, saved
 
 
 @dataclass
@@ -205,15 +206,16 @@ def edges_to_map_tables(
     g.write.mode("overwrite").parquet(f"{out}/graph.parquet")
     g = spark.read.parquet(f"{out}/graph.parquet")
     attrs = gazetteer.attribute_lookup(gazetteer.scan_gazetteer(gazetteer_lines))
-    enriched = layers.enrich_vertices(g, attrs)
+    enriched = staged(layers.enrich_vertices(g, attrs), "enriched-vertices")
     rect = layers.rectify_weights(layers.minmax_weights(g), threshold)
     rect.write.mode("overwrite").parquet(f"{out}/rectified.parquet")
     rect = spark.read.parquet(f"{out}/rectified.parquet")
     paths = {name: f"{out}/{name}" for name in ("vertex_layer", "edge_layer", "box_stats", "histogram", "regions", "missing_vertices")}
     layers.vertex_layer(enriched, population).write.mode("overwrite").parquet(paths["vertex_layer"])
     layers.edge_layer(rect, enriched).write.mode("overwrite").parquet(paths["edge_layer"])
-    layers.weight_box_stats(rect).write.mode("overwrite").parquet(paths["box_stats"])
-    layers.weight_histogram(rect).write.mode("overwrite").parquet(paths["histogram"])
+    stats = layers.quartiles(rect, "transformed")
+    layers.weight_box_stats(rect, stats=stats).write.mode("overwrite").parquet(paths["box_stats"])
+    layers.weight_histogram(rect, stats=stats).write.mode("overwrite").parquet(paths["histogram"])
     geojson.scan_geojson(region_features).write.mode("overwrite").parquet(paths["regions"])
     layers.vertices_missing_attributes(g, attrs).write.mode("overwrite").parquet(paths["missing_vertices"])
     return MapTables(
@@ -221,6 +223,81 @@ def edges_to_map_tables(
     )
 
 
+def map_tables_from_files(
+    spark: SparkSession,
+    edges_path: str,
+    gazetteer_path: str,
+    regions_path: str,
+    out_dir: str,
+    threshold: float = layers.DEFAULT_THRESHOLD,
+    population: int = layers.DEFAULT_POPULATION,
+) -> MapTables:
+    """:func:`edges_to_map_tables` over an edge file or folder, a gazetteer file and a GeoJSON file."""
+    edge_rows = saved.scan_edges(lines.numbered_lines(spark, edges_path)).withColumnRenamed("line_no", "line_id")
+    places = lines.numbered_lines(spark, gazetteer_path)
+    regions = geojson.read_feature_collection(spark, regions_path)
+    return edges_to_map_tables(edge_rows, places, regions, out_dir, threshold, population)
+
+
+def crawl_to_map(
+    spark: SparkSession,
+    crawl_path: str,
+    gazetteer_path: str,
+    regions_path: str,
+    out_dir: str,
+    fragment: str = corpus.DEFAULT_FRAGMENT,
+) -> MapTables:
+    """The whole way from crawl files to map tables.
+
+    The graph job writes its edge lines under ``out_dir/graph``; the map job
+    reads only those, the gazetteer and the outlines, and writes under
+    ``out_dir/map``. It can be repeated alone with :func:`map_tables_from_files`.
+    """
+    out = out_dir.rstrip("/")
+    run = crawl_cooccurrence_graph(spark, gazetteer_path, crawl_path, f"{out}/graph", fragment)
+    return map_tables_from_files(spark, run.edge_lines_path, gazetteer_path, regions_path, f"{out}/map")
+
+
+def store_document_graph(mentions: DataFrame, out_dir: str) -> None:
+    """Write a co-occurrence graph with the documents behind it.
+
+    ``mentions`` has doc_key, host and entity. Writes ``documents`` (doc_key,
+    host, entities, n_entities), ``edges.parquet`` and ``adjacency``.
+    """
+    out = out_dir.rstrip("/")
+    documents = mentions.groupBy("doc_key", "host").agg(F.sort_array(F.collect_set("entity")).alias("entities"))
+    documents.withColumn("n_entities", F.size("entities")).write.mode("overwrite").parquet(f"{out}/documents")
+    stored = mentions.sparkSession.read.parquet(f"{out}/documents")
+    _write_graph(graph.cooccurrence_edges(stored), out)
+
+
+def _write_graph(edges: DataFrame, out: str) -> None:
+    edges.write.mode("overwrite").parquet(f"{out}/edges.parquet")
+    stored = edges.sparkSession.read.parquet(f"{out}/edges.parquet")
+    saved.write_adjacency_lines(graph.adjacency_lists(stored), f"{out}/adjacency")
+
+
+def withdraw_host(spark: SparkSession, graph_dir: str, host: str, out_dir: str) -> DataFrame:
+    """Take one host's documents out of a stored graph; returns the edges that change.
+
+    Reads a graph of :func:`store_document_graph` and writes the one without
+    the host to ``out_dir``, another folder, so a stopped run leaves the old
+    graph whole. Only the withdrawn documents are turned into pairs again.
+    Returns src, dst, old_doc_count and new_doc_count (0 where the edge goes).
+    Withdrawing a host twice, or an unknown one, changes nothing.
+    """
+    old, out = graph_dir.rstrip("/"), out_dir.rstrip("/")
+    documents, edges = spark.read.parquet(f"{old}/documents"), spark.read.parquet(f"{old}/edges.parquet")
+    lost = graph.cooccurrence_edges(documents.where(F.col("host") == host)).select("src", "dst", F.col("doc_count").alias("lost"))
+    left = (F.col("doc_count") - F.coalesce("lost", F.lit(0))).alias("left")
+    compared = staged(edges.join(lost, ["src", "dst"], "left").select("src", "dst", "doc_count", left), "compared-edges")
+    documents.where(F.col("host") != host).write.mode("overwrite").parquet(f"{out}/documents")
+    kept = compared.where("left > 0").select("src", "dst", F.col("left").alias("doc_count"), (F.col("left") * 2).alias("weight"))
+    _write_graph(kept, out)
+    changed = compared.where("left < doc_count")
+    return changed.select("src", "dst", F.col("doc_count").alias("old_doc_count"), F.col("left").alias("new_doc_count"))
+
+
 def quarantine(flagged: DataFrame, clean: DataFrame | None, out_dir: str) -> DataFrame:
     """Write flagged rows (and optionally clean rows) and return the quarantine read back."""
     spark = flagged.sparkSession

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, corpus, entities, graph, layers, quality, regions, search
+from ..operators import approx, corpus, entities, graph, growth, layers, paths, quality, regions, search
 from ..functions.joins import small_side
 from ..functions.text import header_block, host_header
 from ..session import checkpoint_dir, work_path
@@ -101,7 +101,7 @@ def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mirrored_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.mirrored_bodies(pieces(spark, tables_dir))
+    return corpus.mirrored_bodies(piece_texts(spark, tables_dir))
 
 
 def host_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +151,11 @@ def body_only_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.cooccurrence_edges(entities.entity_sets(mentions(spark, tables_dir, body_only=True)))
 
 
+def ordinary_word_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place names by how often page text writes them with a small initial."""
+    return entities.small_initials(piece_texts(spark, tables_dir), dictionary(spark, tables_dir))
+
+
 # The crawl graph.
 
 
@@ -182,6 +187,26 @@ def pair_evidence_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entities.pair_evidence_documents(piece_texts(spark, tables_dir), dictionary(spark, tables_dir), a, b)
 
 
+def strongest_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.strongest_backbone(crawl_edges(spark, tables_dir))
+
+
+def separation_by_crawl_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, graph size and one separation as crawl files are added one by one."""
+    texts = piece_texts(spark, tables_dir)
+    found = entities.document_mentions(texts, dictionary(spark, tables_dir), keep=("segment",))
+    return growth.separation_by_files(corpus.corpus_counts_by_segment(texts), found)
+
+
+def withdraw_host_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges that change when the host with most passing documents is withdrawn."""
+    hosts = host_page_counts(spark, tables_dir).where("passes")
+    top = hosts.orderBy(F.desc("documents"), "host").first()
+    store = work_path(spark, "document-graph")
+    jobs.store_document_graph(mentions(spark, tables_dir), f"{store}/whole")
+    return jobs.withdraw_host(spark, f"{store}/whole", top["host"] if top else "", f"{store}/without-host")
+
+
 def saved_vs_crawl_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved_graph = saved.undirected_graph(table(spark, tables_dir, "saved_edges"))
     return graph.compare_edges(saved_graph, crawl_edges(spark, tables_dir))
@@ -392,15 +417,31 @@ def saved_graph_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.answer
 
 
-def batch_separation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges, _, vertices = saved_search_graph(spark, tables_dir)
-    reqs = table(spark, tables_dir, "search_requests").select(
+def stored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "search_requests").select(
         "request_id",
         F.lower("start_name").alias("source"),
         F.lower("target_name").alias("target"),
         "directed",
     )
-    answers = search.batch_requests(edges, vertices, reqs)
+
+
+def request_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shortest chain of places for every stored request."""
+    edges, _, vertices = saved_search_graph(spark, tables_dir)
+    chains = paths.request_chains(edges, vertices, stored_requests(spark, tables_dir))
+    return chains.select("request_id", "source", "target", "found", "hops", "path")
+
+
+def bridge_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places by the number of shortest chains that run through them."""
+    edges, _, vertices = saved_search_graph(spark, tables_dir)
+    return paths.betweenness(edges, vertices)
+
+
+def batch_separation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges, _, vertices = saved_search_graph(spark, tables_dir)
+    answers = search.batch_requests(edges, vertices, stored_requests(spark, tables_dir))
     return answers.select("request_id", "source", "target", "found", "hops", "separation", "directions")
 
 
@@ -433,7 +474,7 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_separation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    return search.sampled_separation_histogram(edges, vertices, fraction=0.25)
+    return search.sampled_separation_histogram(edges, vertices)
 
 
 # Approximate summaries.

@@ -5,12 +5,12 @@ capital,population,population_proper`` lines with no quoting. Two readings
 of it are used: the crawl job's dictionary loader (first field only) and the
 map's typed table. Both accept a DataFrame of raw lines (``line`` and, for
 the typed table, a ``line_no`` order column) so that files and tables are
-read alike; :func:`read_lines` gives that frame for a file or folder.
+read alike; :func:`lines.numbered_lines` gives that frame for a file or folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_control
@@ -30,24 +30,6 @@ DOUBLE_FIELDS = {"lat", "lng"}
 LONG_FIELDS = {"population", "population_proper"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of a text file or folder with a stable order column.
-
-    ``line_no`` orders lines by file, then by position in the file, so a
-    later line of the same file always has a larger number.
-    """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    return raw.select(
-        F.struct("_file", "_start", "_pos").alias("line_no"),
-        "line",
-    )
-
-
 def load_dictionary(lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct entities: the first comma field of each line, trimmed, lower-cased.
 

@@ -9,21 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EDGE_SCHEMA = "src string, dst string, weight long"
 # White space that separates fields of an adjacency line.
 ADJACENCY_SPACE = r"[ \t\r\n]+"
 
 
-def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``src,dst,weight`` lines with an order column ``line_id``."""
-    raw = spark.read.schema(EDGE_SCHEMA).csv(path)
-    return raw.select(
-        F.struct(
-            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        ).alias("line_id"),
-        "src",
-        "dst",
-        "weight",
+def scan_edges(lines: DataFrame) -> DataFrame:
+    """Typed edges of headerless ``src,dst,weight`` lines: line_no, src, dst, weight.
+
+    Fields are split at every comma, and further ones are ignored. ``weight``
+    is NULL unless it is a whole number. Names stay as written.
+    """
+    fields = F.split("line", ",", -1)
+    weight = F.get(fields, F.lit(2))
+    return lines.select(
+        "line_no",
+        fields[0].alias("src"),
+        F.get(fields, F.lit(1)).alias("dst"),
+        F.when(weight.rlike(r"^[+-]?[0-9]+$"), weight.try_cast("long")).alias("weight"),
     )
 
 
