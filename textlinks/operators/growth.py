@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import small_side
 from ..functions.staging import staged
+from . import search
 from .graph import entity_pairs
-from .search import DEFAULT_MAX_HOPS
 
 
 def first_edges(mentions: DataFrame, files: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def first_vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex"), "file").groupBy("vertex").agg(F.min("file").alias("file"))
 
 
-def least_hops(edges: DataFrame, start: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+def least_hops(edges: DataFrame, start: str, max_hops: int = search.DEFAULT_MAX_HOPS) -> DataFrame:
     """Least hops from ``start`` to each vertex, and the runs for which they hold.
 
     Returns vertex, hops, file and before: the distance is ``hops`` from run
@@ -66,23 +66,20 @@ def runs_between(first, before, last: int):
 
 
 def separation_by_files(
-    counts: DataFrame, mentions: DataFrame, start: str | None = None, target: str | None = None, max_hops: int = DEFAULT_MAX_HOPS
+    counts: DataFrame, mentions: DataFrame, start: str | None = None, target: str | None = None, max_hops: int = search.DEFAULT_MAX_HOPS
 ) -> DataFrame:
     """Per run: counts, graph size and the separation of two places.
 
     ``counts`` has segment, records and passing of each crawl file;
     ``mentions`` as in :func:`first_edges`. Files are taken in code point order
-    of their names. By default the search runs from the vertex that is ``src``
-    of most edges to the greatest vertex. Names are lower-cased.
+    of their names. By default the search runs between the whole graph's
+    :func:`search.default_ends`. Names are lower-cased.
     """
     counts = staged(counts.withColumn("file", F.row_number().over(Window.orderBy("segment")).cast("long")), "file-counts")
     last = counts.count()
     edges = staged(first_edges(mentions, counts.select("segment", "file")), "first-edges")
-    if start is None:
-        most = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "src").first()
-        start = most["src"] if most else ""
-    if target is None:
-        target = edges.agg(F.max("dst")).first()[0] or ""
+    ends = search.default_ends(edges)
+    start, target = ends[0] if start is None else start, ends[1] if target is None else target
     start, target = start.lower(), target.lower()
 
     near = staged(least_hops(edges, start, max_hops), "least-hops")

@@ -40,6 +40,16 @@ def edge_vertices(edges: DataFrame, extra: DataFrame | None = None) -> DataFrame
     return v.distinct()
 
 
+def default_ends(edges: DataFrame) -> tuple[str, str]:
+    """Names to search between when none are given.
+
+    The start is the ``src`` of most edges (least name on ties), the target the
+    greatest name of all. Both are empty for a graph without edges.
+    """
+    most = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "src").first()
+    return (most["src"], edges.agg(F.max(F.greatest("src", "dst"))).first()[0]) if most else ("", "")
+
+
 def bfs_levels(
     edges: DataFrame,
     seeds: DataFrame,

@@ -307,20 +307,14 @@ adj_fields AS (
   FROM adjacency_lines WHERE regexp_replace(line, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') <> ''
 ),
 adj_edges AS (SELECT DISTINCT f[1] AS src, unnest(f[2:]) AS dst FROM adj_fields),
-adj_verts AS (SELECT f[1] AS vertex FROM adj_fields UNION SELECT dst FROM adj_edges),
-req AS (
-  SELECT lower(start_name) AS s, lower(target_name) AS t FROM search_requests
-  WHERE target_name IS NOT NULL AND lower(start_name) IN (SELECT vertex FROM adj_verts)
-    AND lower(target_name) IN (SELECT vertex FROM adj_verts)
-  ORDER BY request_id LIMIT 1
-)"""
+adj_verts AS (SELECT f[1] AS vertex FROM adj_fields UNION SELECT dst FROM adj_edges)"""
 
 SCAN_ADJACENCY = f"""WITH {_ADJACENCY}
 SELECT f[1] AS src, list_sort(list_distinct(flatten(list(f[2:])))) AS neighbors FROM adj_fields GROUP BY f[1]"""
 
 BFS_DISTANCES = f"""WITH RECURSIVE {_ADJACENCY[1:]},
 walk(vertex, hops) AS (
-  SELECT s, 0 FROM req
+  SELECT * FROM (SELECT src, 0 FROM adj_edges GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)
   UNION SELECT e.dst, w.hops + 1 FROM walk w JOIN adj_edges e ON e.src = w.vertex WHERE w.hops < 21
 )
 SELECT vertex, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY vertex"""

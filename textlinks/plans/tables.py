@@ -231,35 +231,14 @@ def crawl_cooccurrence_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.edges
 
 
-def first_request(spark: SparkSession, tables_dir: str, vertices: DataFrame | None = None) -> tuple[str, str]:
-    """Names of the earliest stored request whose two names are saved-graph vertices.
-
-    Names are lower-cased. Falls back to the earliest request with a target
-    when no request names two vertices.
-    """
-    if vertices is None:
-        _, _, vertices = saved_search_graph(spark, tables_dir)
-    req = (
-        table(spark, tables_dir, "search_requests")
-        .filter(F.col("target_name").isNotNull())
-        .select("request_id", F.lower("start_name").alias("s"), F.lower("target_name").alias("t"))
-    )
-    known = req.join(vertices.withColumnRenamed("vertex", "s"), "s", "left_semi").join(
-        vertices.withColumnRenamed("vertex", "t"), "t", "left_semi"
-    )
-    row = known.orderBy("request_id").select("s", "t").first() or req.orderBy("request_id").select("s", "t").first()
-    return (row[0], row[1]) if row else ("", "")
-
-
 def crawl_to_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job; the search runs from the least to the greatest crawl-graph vertex."""
+    """The whole job, searching between the graph's :func:`search.default_ends`."""
     run = jobs.build_crawl_graph(
         piece_texts(spark, tables_dir),
         table(spark, tables_dir, "gazetteer_lines"),
         work_path(spark, "crawl-to-separation"),
     )
-    ends = run.edges.agg(F.min("src"), F.max("dst")).first()
-    row, _ = jobs.search_crawl_graph(run, ends[0] or "", ends[1] or "")
+    row, _ = jobs.search_crawl_graph(run, *search.default_ends(run.edges))
     return row
 
 
@@ -393,26 +372,26 @@ def scan_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bfs_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    start, _ = first_request(spark, tables_dir, vertices)
+    start, _ = search.default_ends(edges)
     return search.bfs_distances(edges, vertices, start)
 
 
 def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _, vertices = saved_search_graph(spark, tables_dir)
-    start, target = first_request(spark, tables_dir, vertices)
+    start, target = search.default_ends(edges)
     return search.degrees_of_separation(edges, vertices, start, target)
 
 
 def bfs_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, with_line, vertices = saved_search_graph(spark, tables_dir)
-    start, target = first_request(spark, tables_dir, vertices)
+    start, target = search.default_ends(edges)
     return search.bfs_trace(edges, with_line, vertices, start, target)
 
 
 def saved_graph_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search the saved graph; the work of each round goes to a table of its own."""
-    start, target = first_request(spark, tables_dir)
-    run = jobs.search_saved_graph(table(spark, tables_dir, "adjacency_lines"), start, target)
+    lines = table(spark, tables_dir, "adjacency_lines")
+    run = jobs.search_saved_graph(lines, *search.default_ends(saved.adjacency_edges(lines)[0]))
     run.trace.write.parquet(work_path(spark, "search-trace"))
     return run.answer
 
