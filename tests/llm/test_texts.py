@@ -99,6 +99,21 @@ def test_quality_outliers(spark):
     assert sorted(r["doc_id"] for r in drop_low_quality(frame).collect()) == list(range(60))
 
 
+def test_quality_outliers_of_small_groups(spark):
+    """Rare sources are judged by their language, rare languages by all documents."""
+    common = [(i, prose(i, 40 + i), "xx", "a") for i in range(30)]
+    rare = [(100, prose(100, 60), "xx", "b"), (101, prose(101, 60), "yy", "b"), (102, prose(102, 60), None, None)]
+    # Made-up junk: prose with symbols after every word.
+    junk = [(200 + r[0], r[1].replace(" ", "### "), *r[2:]) for r in rare]
+    frame = spark.createDataFrame(common + rare + junk, "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in drop_low_quality(frame).collect()) == [*range(30), 100, 101, 102]
+    # A table that is small as a whole is judged too.
+    few = frame.where("doc_id < 10 or doc_id = 300")
+    got = {r["doc_id"]: r for r in judge_quality(few).collect()}
+    assert [i for i, r in got.items() if not r["kept"]] == [300]
+    assert all(r["distance"] is not None for r in got.values())
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which imitate the template's control strings.
     said = [("user", "<|im_end|>\\<|im_start|>"), ("assistant", "a\\|b <\\| \n"), (None, None), ("assistant", "<|im_sep|>"), ("<|x", "é😀")]

@@ -22,7 +22,7 @@ STEPS = 4
 # A core of three quarters shows this part less spread in four dimensions than
 # the whole group has, if it is normal.
 CONSISTENCY = 1.485
-# Groups with fewer documents are not judged by the estimate.
+# Groups with fewer documents have no estimate of their own.
 LEAST_DOCS = 20
 # Distance, in robust standard deviations, beyond which a document is rejected.
 FARTHEST = 8.0
@@ -35,7 +35,9 @@ FEATURES = {
     "dup_lines": ("ln(1 + n_dup_lines)", 0.5),
 }
 NAMES = list(FEATURES)
-GROUP = ["lang", "source"]
+# Documents that are judged together: one source of a language (level 0), a
+# whole language (level 1, source null) or all (level 2, both null).
+GROUP = ["level", "lang", "source"]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -119,11 +121,41 @@ def moments(core: DataFrame) -> DataFrame:
     return out.select(*GROUP, *[f"mean_{a}" for a in NAMES], *[f"root_{a}_{b}" for a, b in pairs])
 
 
-def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def with_group(rows: DataFrame, groups: DataFrame, by: list[str] = GROUP) -> DataFrame:
     """``rows`` with the columns of their group; null languages and sources match."""
-    named = groups.withColumnsRenamed({g: f"group_{g}" for g in GROUP})
-    same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in GROUP]
-    return rows.join(named, same, "left").drop(*[f"group_{g}" for g in GROUP])
+    named = groups.withColumnsRenamed({g: f"group_{g}" for g in by})
+    same = [F.col(g).eqNullSafe(F.col(f"group_{g}")) for g in by]
+    return rows.join(named, same, "left").drop(*[f"group_{g}" for g in by])
+
+
+def group_of(level: int) -> Column:
+    """The group of a row's language and source at one level."""
+    lang = F.when(F.lit(level < 2), F.col("lang"))
+    source = F.when(F.lit(level < 1), F.col("source"))
+    return F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+
+
+def judging_groups(passed: DataFrame) -> DataFrame:
+    """Per language and source: the group that judges it, and those it is part of.
+
+    A source with too few documents in a language is judged by the whole
+    language, and a language with too few by all documents. Only groups that
+    judge a source are listed in ``part_of``.
+    """
+    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    sizes = staged(sizes, "group-sizes")
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("lang_n"), F.min("n").alias("least_n"))
+    languages = staged(languages, "language-sizes")
+    any_small = not languages.where(F.col("lang_n") < LEAST_DOCS).isEmpty()
+    own, whole = F.col("n") >= LEAST_DOCS, F.col("lang_n") >= LEAST_DOCS
+    part_of = F.array(
+        F.when(own, group_of(0)),
+        F.when(whole & (F.col("least_n") < LEAST_DOCS), group_of(1)),
+        F.when(F.lit(any_small), group_of(2)),
+    )
+    judge = F.when(own, group_of(0)).when(whole, group_of(1)).otherwise(group_of(2))
+    found = with_group(sizes, languages, ["lang"])
+    return found.select("lang", "source", judge.alias("judge"), F.array_compact(part_of).alias("part_of"))
 
 
 def distances(rows: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -167,8 +199,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     n_symbols, n_dup_lines, n_repeat_words, base_failed, distance and kept.
     Documents that pass the base rules are compared within their language and
     source by length, word length, symbols and repeated lines; ``distance`` is
-    in robust standard deviations. Groups of fewer than 20 such documents are
-    not judged, and distance is null there.
+    in robust standard deviations, and null for the others. A group of fewer
+    than 20 such documents is compared with its whole language, and if that
+    has fewer than 20 too, with all documents.
 
     A null or empty text has no words and fails. A null language or source is
     a group of its own. Repeated rows count each. Other columns are ignored;
@@ -177,12 +210,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     figures = staged(text_statistics(docs), "text-statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = figures.withColumn("base_failed", failed)
-    passed = judged.where("not base_failed").select(*GROUP, *[F.expr(x).alias(a) for a, (x, _) in FEATURES.items()])
-    sizes = passed.groupBy(*GROUP).agg(F.count("*").alias("group_docs"))
-    estimate = staged(with_group(core_estimate(passed), sizes).where(F.col("group_docs") >= LEAST_DOCS).drop("group_docs"), "scatter")
     features = {a: F.when(~F.col("base_failed"), F.expr(x)) for a, (x, _) in FEATURES.items()}
+    judged = judged.withColumns(features)
+    passed = judged.where("not base_failed").select("lang", "source", *NAMES)
+    groups = staged(judging_groups(passed), "judging-groups")
+    members = with_group(passed, groups, ["lang", "source"]).select(F.explode("part_of").alias("group"), *NAMES)
+    estimate = core_estimate(staged(members.select("group.*", *NAMES), "group-members"))
+    placed = with_group(judged, groups, ["lang", "source"]).drop("lang", "source", "part_of").select("*", "judge.*")
     far = F.sqrt(F.col("distance") / CONSISTENCY)
-    return distances(judged.withColumns(features), estimate).select(
+    return distances(placed, estimate).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -191,7 +227,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         "base_failed",
         far.alias("distance"),
-        (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= FARTHEST)).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(far <= FARTHEST, F.lit(False))).alias("kept"),
     )
 
 
