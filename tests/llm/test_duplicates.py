@@ -11,6 +11,7 @@ from tests.llm.conftest import prose
 from textlinks.llm.exact import drop_exact_duplicates, exact_duplicates
 from textlinks.llm.near import SIZE, drop_near_duplicates, near_duplicates, sketch
 from textlinks.llm.passages import drop_repeated_passages
+from textlinks.llm.rules import drop_low_quality
 from textlinks.llm.suffixes import drop_repeated_strings, equal_strings
 
 
@@ -62,6 +63,23 @@ def test_near_duplicates_in_chains(spark):
     assert drop_near_duplicates(frame).count() == len(set(got.values()))
 
 
+def test_missing_and_shared_ids(spark):
+    """Texts are not lost where ids are null or collide; repeats still go."""
+    clean = [(None, prose(20, 60)), (None, prose(21, 60)), (7, prose(22, 60)), (7, prose(23, 60))]
+    rejected = [(None, "too short"), (7, "too short")]
+    near = [(None, clean[0][1] + " more"), (9, clean[2][1] + " more")]
+    frame = spark.createDataFrame([(*r, "xx", "a") for r in clean + rejected + near + clean[1:3]], "doc_id long, text string, lang string, source string")
+    texts = lambda df: sorted((r["text"], r["doc_id"]) for r in df.collect())
+    swap = lambda rows: sorted((t, i) for i, t in rows)
+    assert texts(drop_low_quality(frame)) == swap(clean + near + clean[1:3])
+    assert {t for t, _ in texts(drop_exact_duplicates(frame))} == {t for _, t in clean + rejected + near}
+    assert drop_exact_duplicates(frame).count() == 7
+    left = texts(drop_near_duplicates(frame.where("text <> 'too short'")))
+    assert len(left) == 4 and left[0][0] != left[1][0]
+    assert {t.removesuffix(" more") for t, _ in left} == {t for _, t in clean}
+    assert (clean[2][1], 7) in left
+
+
 def test_sketch_fills_and_estimates():
     chance = np.random.default_rng(0)
     shared, own = chance.integers(0, 2**63, 600, dtype=np.uint64), chance.integers(0, 2**63, 200, dtype=np.uint64)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlinks.functions.staging import staged
-from textlinks.llm.documents import keep_ids
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Runs merged into one in each round, as a power of two, and rounds before the
@@ -15,13 +14,14 @@ FAN_IN_BITS = 3
 ROUNDS = 2
 
 
-def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, digest (SHA-256 of the text without white space), n_chars of the whole text."""
+def digests(docs: DataFrame, *also: Column) -> DataFrame:
+    """doc_id, digest (SHA-256 of the text without white space), n_chars of the whole text, and ``also``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
         "doc_id",
         F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"),
         F.length(text).alias("n_chars"),
+        *also,
     )
 
 
@@ -69,6 +69,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, all columns unchanged."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_doc_id"))
-    return keep_ids(docs, kept)
+    """``docs`` with one row for each distinct text, all columns unchanged.
+
+    It is the row that ``exact_duplicates`` names; if several rows of a text
+    have that doc_id, the longest of them. Different texts may share an id.
+    """
+    merged = staged(merge_runs(staged(digests(docs), "digests")), "merged-digests").select(F.col("digest").alias("text_digest"), "keep_id")
+    rows = digests(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    named = (F.col("digest") == F.col("text_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    found = rows.join(merged, named, "left_semi").groupBy("digest").agg(F.max_by("row", "n_chars").alias("row"))
+    return found.select("row.*")

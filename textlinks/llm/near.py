@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from textlinks.functions.components import least_reachable
 from textlinks.functions.staging import staged
-from textlinks.llm.documents import keep_ids
 from textlinks.llm.windows import BYTE_CODES, Hasher, find_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -210,5 +209,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, columns unchanged."""
-    return keep_ids(docs, near_duplicates(docs, **options).where("kept").select("doc_id"))
+    """``docs`` with one document of each group of near duplicates, columns unchanged.
+
+    The least doc_id of a group stays; a null one counts as the greatest. Rows
+    are compared under keys of their own, so ids may be null, or shared by
+    different texts. Of texts without words, one stays for each doc_id, and
+    all that have none.
+    """
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    # Keys depend on how the rows are split, so they are fixed once.
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-documents")
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), **options)
+    groups = found.select(F.col("doc_id").alias("key"), "n_shingles", "component_id").join(keyed.select("key", F.col("row.doc_id").alias("doc_id")), "key")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    group = [F.when(~by_id, F.col("component_id")).alias("component"), F.when(by_id, F.col("doc_id")).alias("wordless")]
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    kept = groups.groupBy(*group).agg(least.alias("least")).select(F.col("least.key").alias("key"))
+    return keyed.join(staged(kept, "kept-keys"), "key", "left_semi").select("row.*")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlinks.functions.staging import staged
-from textlinks.llm.documents import keep_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
@@ -81,8 +80,8 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, count).otherwise(0)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, source and the base figures of each text, all long."""
+def text_statistics(docs: DataFrame, *also: str) -> DataFrame:
+    """doc_id, lang, source, the columns ``also`` and the base figures of each text, all long."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)), lambda x: F.xxhash64(x))
     figures = let(
@@ -97,10 +96,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
+        *also,
         figures.alias("figures"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "lang", "source", "figures.*", "n_symbols", "n_dup_lines")
+    ).select("doc_id", "lang", "source", *also, "figures.*", "n_symbols", "n_dup_lines")
 
 
 def moments(core: DataFrame) -> DataFrame:
@@ -192,11 +192,12 @@ def core_estimate(rows: DataFrame) -> DataFrame:
     return estimate
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, *also: str) -> DataFrame:
     """Which documents pass the base rules and lie near others of their kind.
 
     Returns one row per row of ``docs``: doc_id, n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed, distance and kept.
+    n_symbols, n_dup_lines, n_repeat_words, base_failed, distance and kept,
+    then the columns ``also`` of that row.
     Documents that pass the base rules are compared within their language and
     source by length, word length, symbols and repeated lines; ``distance`` is
     in robust standard deviations, and null for the others. A group of fewer
@@ -207,7 +208,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     a group of its own. Repeated rows count each. Other columns are ignored;
     an empty table gives an empty result.
     """
-    figures = staged(text_statistics(docs), "text-statistics")
+    figures = staged(text_statistics(docs, *also), "text-statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = figures.withColumn("base_failed", failed)
     features = {a: F.when(~F.col("base_failed"), F.expr(x)) for a, (x, _) in FEATURES.items()}
@@ -228,9 +229,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "base_failed",
         far.alias("distance"),
         (~F.col("base_failed") & F.coalesce(far <= FARTHEST, F.lit(False))).alias("kept"),
+        *also,
     )
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, all columns unchanged."""
-    return keep_ids(docs, judge_quality(docs).where("kept").select("doc_id"))
+    """The rows of ``docs`` that ``judge_quality`` keeps, all columns unchanged.
+
+    Every row has its own verdict, also where ids are null or shared.
+    """
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    return judge_quality(docs.select("doc_id", "text", "lang", "source", row), "row").where("kept").select("row.*")
