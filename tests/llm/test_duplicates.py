@@ -6,10 +6,11 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 
 from tests.llm.conftest import prose
 from textlinks.llm.exact import drop_exact_duplicates, exact_duplicates
-from textlinks.llm.near import SIZE, drop_near_duplicates, near_duplicates, sketch
+from textlinks.llm.near import SIZE, drop_near_duplicates, links_in_block, near_duplicates, sketch
 from textlinks.llm.passages import drop_repeated_passages
 from textlinks.llm.rules import drop_low_quality
 from textlinks.llm.suffixes import drop_repeated_strings, equal_strings
@@ -80,6 +81,14 @@ def test_missing_and_shared_ids(spark):
     assert (clean[2][1], 7) in left
 
 
+def test_equal_halves_hide_no_link():
+    """9 of 11 hashes are common, two of them with the same upper half."""
+    common = [1, 1, 2, 3, 4, 5, 6, 7, 8]
+    sets = [np.array([*common, last], np.int32) for last in (50, 60)] + [np.arange(70, 80, dtype=np.int32)]
+    rows = pd.DataFrame({"id": [1, 2, 3], "component": [1, 2, 3], "size": [10, 10, 10], "shingles": sets})
+    assert links_in_block(rows).to_numpy().tolist() == [[1, 2]]
+
+
 def test_sketch_fills_and_estimates():
     chance = np.random.default_rng(0)
     shared, own = chance.integers(0, 2**63, 600, dtype=np.uint64), chance.integers(0, 2**63, 200, dtype=np.uint64)

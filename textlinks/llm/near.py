@@ -129,7 +129,10 @@ def links_in_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Similar pairs of one block pair that lie in different components so far."""
     sizes, component = rows["size"].to_numpy(), rows["component"].to_numpy()
     member = np.repeat(np.arange(len(rows)), sizes)
-    value, column, count = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+    half = np.concatenate(rows["shingles"].to_numpy())
+    # Sets are sorted, so hashes of one set with equal halves are neighbours.
+    merged = np.bincount(member[1:][(half[1:] == half[:-1]) & (member[1:] == member[:-1])], minlength=len(rows))
+    value, column, count = np.unique(half, return_inverse=True, return_counts=True)
     shared = count > 1
     column, member = (np.cumsum(shared) - 1)[column[shared[column]]], member[shared[column]]
     common = np.zeros((len(rows), len(rows)), np.float32)
@@ -138,6 +141,8 @@ def links_in_block(rows: pd.DataFrame) -> pd.DataFrame:
         table = np.zeros((len(rows), 4096), np.float32)
         table[member[here], column[here] - start] = 1
         common += table @ table.T
+    # As many common hashes as may have been merged with others are added.
+    common += np.minimum(merged[:, None], merged[None, :])
     close = 100 * common >= SIMILAR * (sizes[:, None] + sizes[None, :] - common)
     a, b = np.nonzero(np.triu(close & (component[:, None] != component[None, :]), 1))
     ids = rows["id"].to_numpy()
