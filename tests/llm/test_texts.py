@@ -75,6 +75,13 @@ def test_languages(spark, docs):
     assert all(0 <= r["score"] <= 1 for r in odd.values())
 
 
+def test_training_reads_whole_texts(spark):
+    long = prose(1, 9000)
+    assert len(long) > 40_000
+    frame = spark.createDataFrame([(1, long, "xx")], "doc_id long, text string, lang string")
+    assert training_sample(frame) == ([long], ["xx"])
+
+
 def test_quality_figures(docs, rows):
     got = {r["doc_id"]: r for r in judge_quality(docs).collect()}
     for doc_id, text, *_ in rows:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# Bounds of the training sample: documents per language, characters of each.
+# Documents of each language in the training sample, about.
 SAMPLE_DOCS = 500
-SAMPLE_CHARS = 20_000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 6
@@ -132,14 +131,17 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> Model:
 
 
 def training_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
-    """Up to ``SAMPLE_DOCS`` texts of each language, chosen by a hash of doc_id."""
+    """About ``SAMPLE_DOCS`` whole texts of each language, or all if it has fewer.
+
+    They are chosen by a hash of doc_id.
+    """
     known = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return [], []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = known.where(draw < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "doc_id")
+    chosen = known.where(draw < share[F.col("lang")]).select("lang", "text", "doc_id")
     rows = sorted(chosen.collect(), key=lambda r: (r["doc_id"], r["lang"], r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
