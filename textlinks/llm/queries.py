@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlinks.llm import counts, exact, language, mixing, near, packing, passages, rules, suffixes
+from textlinks.llm import counts, exact, language, mixing, near, packing, passages, rules, secrets, suffixes, whitening
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +72,23 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document keeps once repeated passages of 50 words are removed."""
     cut = passages.drop_repeated_passages(documents(spark, sf_dir))
     return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings on their 16 main axes, each scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of each document: counts by pattern, a digest of those, and all spans."""
+    found = secrets.find_secrets(documents(spark, sf_dir))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(shown(F.filter("secrets", lambda s: s["kind"] != "named")), 256).alias("base_sha256"),
+        shown(F.col("secrets")).alias("spans"),
+    )
