@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tests.llm.conftest import prose
+from textlinks.llm import exact
 from textlinks.llm.exact import drop_exact_duplicates, exact_duplicates
 from textlinks.llm.near import SIZE, drop_near_duplicates, links_in_block, near_duplicates, sketch
 from textlinks.llm.passages import drop_repeated_passages
@@ -148,3 +149,12 @@ def test_equal_strings():
 def test_empty_tables(no_docs):
     for operator in (exact_duplicates, near_duplicates, drop_repeated_passages, drop_repeated_strings, drop_exact_duplicates):
         assert operator(no_docs).count() == 0
+
+
+def test_runs_are_merged_until_one_is_left(spark, monkeypatch):
+    monkeypatch.setattr(exact, "FAN_IN_BITS", 1)
+    docs = spark.createDataFrame([(i, f"text {i % 7}" + " " * (i == 30)) for i in range(60)], "doc_id long, text string").repartition(20)
+    got = exact.exact_duplicates(docs).collect()
+    assert len(got) == 60 and all(r["keep_id"] == (30 if r["doc_id"] % 7 == 2 else r["doc_id"] % 7) for r in got)
+    assert all(r["group_size"] == len(range(r["doc_id"] % 7, 60, 7)) for r in got)
+    assert [exact.merge_rounds(n) for n in (1, 2, 3, 20, 1000)] == [1, 1, 2, 5, 10]

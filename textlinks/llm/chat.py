@@ -13,8 +13,12 @@ PARTS = "array<struct<type: string, text: string, uri: string, units: int>>"
 
 
 def escape(text: Column) -> Column:
-    """``text`` without any ``<|``: a backslash parts it, and is doubled itself."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """``text`` with a backslash before each bar and backslash.
+
+    Control strings start with ``<|``. As no bar stands alone, texts that are
+    joined cannot form one either.
+    """
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from textlinks.functions.staging import staged
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# Runs merged into one in each round, as a power of two, and rounds before the
-# last one, which merges whatever runs are left.
-FAN_IN_BITS = 3
-ROUNDS = 2
+# Runs merged into one in each round, as a power of two.
+FAN_IN_BITS = 4
 
 
 def digests(docs: DataFrame, *also: Column) -> DataFrame:
@@ -25,14 +23,19 @@ def digests(docs: DataFrame, *also: Column) -> DataFrame:
     )
 
 
+def merge_rounds(runs: int) -> int:
+    """Rounds after which so many runs are one; at least one, as runs are not yet combined."""
+    return max(1, -(-(runs - 1).bit_length() // FAN_IN_BITS))
+
+
 def merge_runs(hashed: DataFrame) -> DataFrame:
     """One row per digest: keep_id and group_size.
 
     Every partition is a run. Sorting and combining it before the exchange
     leaves one row per digest, however many copies it holds. Each round then
-    merges eight neighbouring runs, and again keeps one row per digest: the
-    longest text, then the smallest id. So no task ever receives more rows of
-    one digest than there are runs to merge.
+    merges sixteen neighbouring runs, and again keeps one row per digest: the
+    longest text, then the smallest id. Rounds go on until one run is left, so
+    no task ever receives more than sixteen rows of one digest.
     """
     best, size = F.min("best").alias("best"), F.sum("size").alias("size")
     runs = hashed.select(
@@ -41,10 +44,10 @@ def merge_runs(hashed: DataFrame) -> DataFrame:
         F.struct((-F.col("n_chars")).alias("shortness"), "doc_id").alias("best"),
         F.lit(1).cast("long").alias("size"),
     )
-    for _ in range(ROUNDS):
+    last = runs.agg(F.max("run")).first()[0] or 0
+    for _ in range(merge_rounds(last + 1)):
         runs = runs.withColumn("run", F.shiftright("run", FAN_IN_BITS)).groupBy("digest", "run").agg(best, size)
-    merged = runs.groupBy("digest").agg(best, size)
-    return merged.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"))
+    return runs.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

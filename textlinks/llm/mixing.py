@@ -107,25 +107,24 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES)
     are first rounded inside groups of some thousand documents; the one open
     document per source and group moves up a tree of groups, so a source of
     any size is spread over many tasks, and misses its target by less than one
-    document. Draws depend on doc_id alone: reruns agree.
+    document. Draws depend on doc_id alone, so reruns agree; rows with a null
+    doc_id are drawn one by one.
 
     Null and empty texts have size 0 and are not taken. A null source is a
     source of its own, last in order. Repeated rows count each. Other columns
     are ignored; an empty table gives an empty result.
     """
-    sizes = staged(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "sizes",
-    )
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    draw = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    sizes = staged(docs.select("doc_id", "source", words.alias("size"), draw.alias("draw")), "sizes")
     targets = staged(source_targets(sizes, weights, share, most), "targets")
     groups = -(-max(1, sizes.count()) // GROUP)
     named = targets.withColumnRenamed("source", "name")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     state = (
         sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "source_no", "size", F.floor(rate).cast("double").alias("copies"), (rate - F.floor(rate)).alias("fraction"))
+        .select("doc_id", "source_no", "size", F.floor(rate).cast("double").alias("copies"), (rate - F.floor(rate)).alias("fraction"), "draw")
         .withColumn("free", F.col("fraction") > 0)
-        .withColumn("draw", F.xxhash64("doc_id"))
         .withColumn("part", F.pmod("draw", F.lit(groups)))
     )
     is_open = "fraction > 0 and fraction < 1"
@@ -145,9 +144,14 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES)
 
 
 def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, columns unchanged."""
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.first("copies").alias("copies"))
-    copies = copies.where("copies > 0").select(F.col("doc_id").alias("id"), F.sequence(F.lit(1), F.col("copies")).alias("each"))
-    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    found = row.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
-    return found.select("row", F.explode("each")).select("row.*")
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, columns unchanged.
+
+    Rows are mixed under keys of their own, so each is drawn by itself where
+    ids are null, or shared by several rows.
+    """
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    # Keys depend on how the rows are split, so they are fixed once.
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-documents")
+    copies = mix_sources(keyed.select(F.col("key").alias("doc_id"), "row.text", "row.source"), **options)
+    copies = copies.where("copies > 0").select(F.col("doc_id").alias("key"), F.sequence(F.lit(1), F.col("copies")).alias("each"))
+    return keyed.join(copies, "key").select("row", F.explode("each")).select("row.*")
