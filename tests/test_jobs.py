@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from textlinks.__main__ import main
 from textlinks.plans import jobs
 from textlinks.sources import crawl
 
@@ -23,6 +24,14 @@ def test_whole_job_from_files(spark, tmp_path):
     assert spark.read.parquet(f"{out}/trace").count() >= 2
 
 
+def test_command_line(spark, tmp_path, capsys):
+    (tmp_path / "part.wet").write_text(PAGE.format(host="a.au", body="Alba and Brel"), newline="")
+    (tmp_path / "places.csv").write_text("Alba,1,2\nBrel,1,2\n")
+    main(["local", str(tmp_path / "places.csv"), str(tmp_path / "part.wet"), "Alba", "Brel", str(tmp_path / "out")])
+    assert "true" in capsys.readouterr().out
+    assert spark.read.text(str(tmp_path / "out" / "adjacency")).first()[0] == "alba brel"
+
+
 def test_file_paths_are_relative_and_decoded(spark, tmp_path):
     folder = tmp_path / "in put"
     names = ["a b/f%20 1.wet", "a b/x+y.wet", "é.wet"]

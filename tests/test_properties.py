@@ -46,7 +46,7 @@ def test_edge_and_adjacency_files_round_trip(spark):
     out = tempfile.mkdtemp(prefix="sinks-", dir="/tmp")
     saved.write_edge_lines(edges, f"{out}/edges")
     saved.write_edge_lines(edges, f"{out}/edges")  # a second write replaces the first
-    back = spark.read.schema(saved.EDGE_SCHEMA).csv(f"{out}/edges")
+    back = spark.read.schema("src string, dst string, weight long").csv(f"{out}/edges")
     assert sorted(back.collect()) == sorted(edges.select("src", "dst", "weight").collect())
     adjacency = graph.adjacency_lists(edges)
     saved.write_adjacency_lines(adjacency, f"{out}/adjacency")

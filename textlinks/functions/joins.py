@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .staging import staged
 
+# A Bloom filter is a table of 64-bit words; a value sets 4 bits of one word.
+# At the most it has 2**20 words, which take up some 32 MB when broadcast.
+VALUES_PER_WORD, MOST_WORDS, BITS = 4, 1 << 20, 4
+UNITS = {"": 0, "b": 0, "k": 10, "m": 20, "g": 30, "t": 40}
+
 
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` written out and read back, so that joins are planned by its bytes.
@@ -14,3 +22,33 @@ def small_side(df: DataFrame) -> DataFrame:
     shuffles both sides beyond it.
     """
     return staged(df, "lookup")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Bytes below which Spark broadcasts one side of a join by itself; -1 if it never does."""
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgt]?)b?", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()).groups()
+    return int(number) << UNITS[unit]
+
+
+def bloom_place(value: Column, words: int) -> tuple[Column, Column]:
+    """The word of a value in a Bloom filter, and the bits it sets there."""
+    drawn = F.xxhash64(value)
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(drawn, 6 * i).bitwiseAND(63).cast("int"))
+    bits = bit(0)
+    for i in range(1, BITS):
+        bits = bits.bitwiseOR(bit(i))
+    return F.pmod(F.shiftright(drawn, 6 * BITS), F.lit(words)), bits
+
+
+def likely_members(rows: DataFrame, column: str, values: DataFrame, count: int) -> DataFrame:
+    """Rows whose ``column`` is probably among the ``count`` values of the same name.
+
+    None of the others is certain to go, and no member is lost. The filter is
+    broadcast, as its size is bounded: past some four million values it lets
+    more rows pass.
+    """
+    words = min(MOST_WORDS, count // VALUES_PER_WORD + 1)
+    word, bits = bloom_place(F.col(column), words)
+    table = values.select(word.alias("_word"), bits.alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    asked = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(table), "_word")
+    return asked.where(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")).select(*rows.columns)

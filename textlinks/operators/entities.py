@@ -2,7 +2,8 @@
 
 Matching is an exact equality join of tokens against the dictionary. The
 dictionary is broadcast after its size is checked, so the token stream is
-never shuffled: only distinct (document, entity) matches leave a task.
+not shuffled: only distinct (document, entity) matches leave a task. Beyond
+the broadcast limit, a Bloom filter keeps most other tokens from the shuffle.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import small_side
+from ..functions.joins import broadcast_limit, likely_members, small_side
 from ..functions.text import body_after_header, crawl_day, crawl_host, crawl_time, header_value, word_tokens
 from .corpus import DEFAULT_FRAGMENT, text_key
 
 MAX_WORDS = 3
+# Bytes that a name takes up in a broadcast table, besides its text.
+NAME_OVERHEAD = 32
 
 
 def tokenize_records(pieces: DataFrame) -> DataFrame:
@@ -24,14 +27,24 @@ def tokenize_records(pieces: DataFrame) -> DataFrame:
     ).select("segment", "piece_no", F.col("position").cast("long"), "token")
 
 
-def _dictionary_side(dictionary: DataFrame) -> DataFrame:
-    return small_side(dictionary.select("entity").distinct())
+def in_dictionary(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The rows of ``terms`` whose ``entity`` the dictionary has.
+
+    A small dictionary is broadcast. One beyond Spark's broadcast limit is first
+    turned into a Bloom filter of bounded size, so that of all terms only
+    likely matches are shuffled to the join.
+    """
+    names = small_side(dictionary.select("entity").distinct())
+    size, count = names.agg(F.sum(F.octet_length("entity") + NAME_OVERHEAD), F.count("*")).first()
+    if (size or 0) > broadcast_limit(terms.sparkSession):
+        terms = likely_members(terms, "entity", names, count)
+    return terms.join(names, "entity", "left_semi")
 
 
 def match_dictionary(pieces: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct (segment, piece_no, entity) where a token equals an entity."""
     tokens = pieces.select("segment", "piece_no", F.explode(word_tokens(F.col("text"))).alias("entity"))
-    hits = tokens.join(_dictionary_side(dictionary), "entity", "left_semi")
+    hits = in_dictionary(tokens, dictionary)
     return hits.select("segment", "piece_no", "entity").distinct()
 
 
@@ -57,7 +70,7 @@ def multiword_entity_mentions(pieces: DataFrame, dictionary: DataFrame, max_word
     # array instead of re-splitting the text for every position.
     tokens = pieces.select("segment", "piece_no", word_tokens(F.col("text")).alias("toks"))
     terms = tokens.select("segment", "piece_no", F.explode(mention_terms(F.col("toks"), max_words)).alias("entity"))
-    hits = terms.join(_dictionary_side(dictionary), "entity", "left_semi")
+    hits = in_dictionary(terms, dictionary)
     return hits.select("segment", "piece_no", "entity").distinct()
 
 
@@ -84,7 +97,7 @@ def document_mentions(
         (body_after_header(text) if body_only else text).alias("scope"),
     ).filter(F.col("host").contains(fragment))
     tokens = keyed.select("doc_key", "host", "day", *keep, F.explode(word_tokens(F.col("scope"))).alias("entity"))
-    hits = tokens.join(_dictionary_side(dictionary), "entity", "left_semi")
+    hits = in_dictionary(tokens, dictionary)
     return hits.select("doc_key", "host", "day", "entity", *keep).distinct()
 
 
@@ -115,7 +128,7 @@ def small_initials(pieces: DataFrame, dictionary: DataFrame, fragment: str = DEF
     ).filter(F.col("host").contains(fragment))
     words = keyed.select("doc_key", F.posexplode(word_tokens(F.col("body"), fold=False)).alias("position", "word"))
     named = words.select("doc_key", "position", F.lower("word").alias("entity"), F.col("word").rlike("^[a-z]").alias("small"))
-    once = named.join(_dictionary_side(dictionary), "entity", "left_semi").distinct()
+    once = in_dictionary(named, dictionary).distinct()
     return once.groupBy("entity").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.count_if("small").alias("small_initial"),

@@ -211,6 +211,36 @@ def search_pair(
     return answer, trace_from_levels(levels, graph, with_line, start, target, max_hops)
 
 
+def meet_in_middle(
+    graph: DataFrame, start: str, target: str, max_hops: int = DEFAULT_MAX_HOPS
+) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
+    """Search from both ends at once, until the two searches share a vertex.
+
+    Returns the levels from ``start``, those to ``target`` (along edges
+    followed backwards) and the vertices where they met, None if they did not.
+    Each round grows the end whose frontier has fewer edges to follow, so a hub
+    near one end is not expanded if the other end reaches it first. Together
+    the levels make up a shortest path; the target's is at least one deep.
+    """
+    ways = [("src", "dst"), ("dst", "src")]
+    links = small_side(graph.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    adj = [links.select(F.col(a).alias("vertex"), F.col(b).alias("dst")) for a, b in ways]
+    seed = lambda name: graph.sparkSession.createDataFrame([(name, name, 0)], "source string, vertex string, hops int")
+    levels = [[seed(start)], [seed(target)]]
+    edges_ahead = [levels[i][0].join(adj[i], "vertex").count() for i in (0, 1)]
+    for done in range(max_hops):
+        if not all(edges_ahead):
+            break
+        side = 1 if done == 0 or edges_ahead[1] < edges_ahead[0] else 0
+        step = bfs_expand(levels[side][-1], adj[side], distances(levels[side]).select("source", "vertex"), len(levels[side]))
+        levels[side].append(staged(step, "search-level"))
+        met = levels[side][-1].join(levels[1 - side][-1].select("vertex"), "vertex", "left_semi").select("vertex")
+        if not met.isEmpty():
+            return levels[0], levels[1], met
+        edges_ahead[side] = levels[side][-1].join(adj[side], "vertex").count()
+    return levels[0], levels[1], None
+
+
 def degrees_of_separation(
     edges: DataFrame,
     vertices: DataFrame,
@@ -219,12 +249,25 @@ def degrees_of_separation(
     directed: bool = True,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
-    """One-row answer for a (start, target) pair; names are used as given."""
+    """One-row answer for a (start, target) pair; names are used as given.
+
+    The search runs from both ends. Its ``directions`` are the target's
+    predecessors that the places where it met lead to.
+    """
     graph = edges if directed else symmetric(edges)
-    levels = bfs_levels(graph, single_source(graph, vertices, start), max_hops, stop_at=target)
-    spark = edges.sparkSession
-    req = spark.createDataFrame([(start, target)], "source string, target string")
-    return answer_requests(req, distances(levels), graph, vertices)
+    columns = "source string, target string, found boolean, hops int, separation int, directions long"
+    answer = lambda *row: edges.sparkSession.createDataFrame([(start, target, *row)], columns)
+    if start == target:
+        known = not vertices.where(F.col("vertex") == F.lit(start)).isEmpty()
+        return answer(True, 0, None, 0) if known else answer(False, None, None, None)
+    ahead, back, met = meet_in_middle(graph, start, target, max_hops)
+    if met is None:
+        return answer(False, None, None, None)
+    for level in reversed(back[1:-1]):
+        onward = graph.join(met, F.col("src") == F.col("vertex"), "left_semi").select(F.col("dst").alias("vertex"))
+        met = level.select("vertex").join(onward, "vertex", "left_semi")
+    hops = len(ahead) + len(back) - 2
+    return answer(True, hops, hops - 1, met.count())
 
 
 def trace_from_levels(
@@ -371,29 +414,39 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 def sampled_separation_histogram(
     edges: DataFrame,
     vertices: DataFrame,
-    starts: int = 32,
+    starts: int = 128,
     seed: int = 7,
     max_hops: int = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
     """Estimated all-pairs hop distribution from searches of sampled starts.
 
-    ``starts`` vertices, chosen by a hash of their name, are searched, so the
-    work grows with the graph and not with its square. Each hop count's pairs
-    are scaled by n / s (n vertices, s starts). The unreachable row (hops NULL)
-    is estimated the same way. A graph without vertices gives no rows.
+    Only vertices with an outgoing edge reach others, so ``starts`` of them,
+    chosen by a hash of their name, are searched, and each hop count's pairs
+    are scaled by their number. ``standard_error`` tells how far an estimate
+    is off, by how much the starts differ; it is null for a single start and
+    0 if all were searched. The unreachable pairs (hops NULL) are the rest. A
+    graph without vertices gives no rows.
     """
     draw = F.xxhash64(F.lit(seed), "vertex")
-    seeds = vertices.orderBy(draw, "vertex").limit(starts).select(F.col("vertex").alias("source"), "vertex").checkpoint()
-    n, sources = vertices.count(), seeds.count()
-    dist = distances(bfs_levels(edges, seeds, max_hops))
-    per = dist.filter(F.col("hops") >= 1).groupBy("hops").agg(F.count(F.lit(1)).alias("sampled_pairs")).checkpoint()
-    reach = per.agg(F.coalesce(F.sum("sampled_pairs"), F.lit(0))).first()[0]
-    missing = [(None, sources * (n - 1) - reach)] if sources else []
-    unreach = edges.sparkSession.createDataFrame(missing, "hops int, sampled_pairs long")
-    allrows = per.select(F.col("hops").cast("int"), F.col("sampled_pairs").cast("long")).unionByName(unreach)
-    return allrows.select(
-        "hops",
-        "sampled_pairs",
+    able = staged(edges.where(F.col("src") != F.col("dst")).select(F.col("src").alias("vertex")).distinct(), "starts")
+    seeds = staged(able.orderBy(draw, "vertex").limit(starts).select(F.col("vertex").alias("source"), "vertex"), "sampled-starts")
+    n, population, sources = vertices.count(), able.count(), seeds.count()
+    dist = distances(bfs_levels(edges, seeds, max_hops)).where("hops >= 1")
+    each = dist.groupBy("source", "hops").agg(F.count("*").alias("reached"))
+    each = each.unionByName(each.groupBy("source").agg(F.lit(None).cast("int").alias("hops"), F.sum("reached").alias("reached")))
+    sums = each.groupBy("hops").agg(F.sum("reached").alias("pairs"), F.sum(F.col("reached").cast("double") ** 2).alias("squares"))
+    scale = population / max(1, sources)
+    spread = F.greatest(F.lit(0.0), F.col("squares") - F.col("pairs") ** 2 / max(1, sources)) / (sources - 1 or 1)
+    error = F.sqrt(spread * sources * (1 - 1 / scale if scale else 0)) * scale
+    # The row of all reached pairs turns into that of the unreached ones.
+    rest = F.col("hops").isNull()
+    found = sums.select(
+        F.col("hops").cast("int"),
+        F.when(rest, sources * (n - 1) - F.col("pairs")).otherwise(F.col("pairs")).cast("long").alias("sampled_pairs"),
         F.lit(sources).cast("long").alias("sources"),
-        (F.col("sampled_pairs") * F.lit(n / max(1, sources))).alias("estimated_pairs"),
+        F.when(rest, n * (n - 1) - F.col("pairs") * scale).otherwise(F.col("pairs") * scale).alias("estimated_pairs"),
+        F.when(F.lit(sources > 1 or population == 1), error).alias("standard_error"),
     )
+    if sources or n == 0:
+        return found
+    return edges.sparkSession.createDataFrame([(None, 0, 0, float(n * (n - 1)), 0.0)], found.schema)

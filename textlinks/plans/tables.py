@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, corpus, entities, graph, growth, layers, paths, quality, regions, search
+from ..operators import separation_index as hubs
 from ..functions.joins import small_side
 from ..functions.text import header_block, host_header
 from ..session import checkpoint_dir, work_path
@@ -424,6 +425,12 @@ def batch_separation_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     return answers.select("request_id", "source", "target", "found", "hops", "separation", "directions")
 
 
+def separation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved graph's index of hubs, from which any separation can be looked up."""
+    edges, _, vertices = saved_search_graph(spark, tables_dir)
+    return hubs.separation_index(edges, vertices)
+
+
 def k_hop_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places within two hops of the first saved edge's source."""
     g = map_graph(spark, tables_dir)
