@@ -1,4 +1,4 @@
-"""Dictionary matches with and without a dictionary that fits a broadcast."""
+"""Dictionary matches beyond the broadcast limit, and pairs of very large entity sets."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlinks.functions import joins
-from textlinks.operators import entities
+from textlinks.operators import entities, graph
 
 
 @pytest.fixture
@@ -38,3 +38,15 @@ def test_matches_do_not_depend_on_the_broadcast_limit(spark, no_broadcast):
 def test_broadcast_limit(spark, no_broadcast, value, size):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
     assert joins.broadcast_limit(spark) == size
+
+
+def test_pairs_of_a_large_set_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_ENTITIES", 10)
+    names = [f"n{i:03d}" for i in range(95)]
+    rows = [("a", names, 95), ("b", names, 95), ("c", names[:2], 2), ("d", names[:1], 1), ("e", [], 0)]
+    sets = spark.createDataFrame(rows, "doc_key string, entities array<string>, n_entities int")
+    got = {(r["src"], r["dst"]): r["doc_count"] for r in graph.cooccurrence_edges(sets).collect()}
+    assert got == {(a, b): 2 + (b == "n001") for i, a in enumerate(names) for b in names[i + 1 :]}
+    blocks = graph.set_blocks(sets.where("doc_key = 'a'"))
+    assert blocks.count() == 55 and blocks.where("size(first) > 10 or size(second) > 10").count() == 0
+    assert graph.document_entity_pairs(sets).count() == 2 * 95 * 94 // 2 + 1

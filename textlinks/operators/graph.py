@@ -16,19 +16,34 @@ from ..functions.joins import small_side
 from ..functions.staging import staged
 
 EDGE_COLUMNS = ["src", "dst", "doc_count", "weight"]
+# Entities of one set that are paired in one task.
+BLOCK_ENTITIES = 512
 
 
-def entity_pairs(sets: DataFrame, entities: str = "entities", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every pair (src < dst) of a sorted, distinct entity array, one row each.
+def set_blocks(sets: DataFrame, entities: str = "entities", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each sorted set cut into blocks that hold all its pairs between them.
 
-    The array is exploded with positions and each element is paired with the
-    elements after it, so a set of k entities gives k(k-1)/2 rows without
-    building the pair list in one array.
+    Returns first and second, two blocks of one set, for every two blocks, and
+    each block alone (second is null) for the pairs within it. A set of up to
+    ``BLOCK_ENTITIES`` stays one row.
     """
-    firsts = sets.select(*keep, F.posexplode(entities).alias("i", "src"), F.col(entities).alias("_set"))
-    return firsts.select(
-        *keep, "src", F.explode(F.slice("_set", F.col("i") + 2, F.size("_set"))).alias("dst")
-    ).filter(F.col("dst").isNotNull())
+    last = F.ceil(F.size(entities) / BLOCK_ENTITIES).cast("int") - 1
+    block = lambda no: F.slice("_set", F.col(no) * BLOCK_ENTITIES + 1, F.lit(BLOCK_ENTITIES))
+    one = sets.where(F.size(entities) > 0).select(*keep, F.col(entities).alias("_set"), last.alias("_last"), F.explode(F.sequence(F.lit(0), last)).alias("_i"))
+    two = one.select("*", F.explode(F.sequence("_i", "_last")).alias("_j"))
+    return two.select(*keep, block("_i").alias("first"), F.when(F.col("_j") > F.col("_i"), block("_j")).alias("second"))
+
+
+def block_pairs(blocks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The pairs (src < dst) of each row of :func:`set_blocks`, without building their list in one array."""
+    firsts = blocks.select(*keep, F.posexplode("first").alias("_i", "src"), "first", "second")
+    partners = F.coalesce("second", F.slice("first", F.col("_i") + 2, F.size("first")))
+    return firsts.select(*keep, "src", F.explode(partners).alias("dst")).filter(F.col("dst").isNotNull())
+
+
+def entity_pairs(sets: DataFrame, entities: str = "entities", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every pair (src < dst) of a sorted, distinct entity array, one row each."""
+    return block_pairs(set_blocks(sets, entities, keep), keep)
 
 
 def document_entity_pairs(entity_sets: DataFrame) -> DataFrame:
@@ -39,17 +54,15 @@ def document_entity_pairs(entity_sets: DataFrame) -> DataFrame:
 def cooccurrence_edges(entity_sets: DataFrame) -> DataFrame:
     """Weighted edges between entities sharing documents.
 
-    Documents with the same entity set are counted together first, so a set
-    repeated on many pages (mirrors, directory pages) expands into pairs once;
-    the pair counts are then summed with map-side partial aggregation, which
-    keeps hot pairs from concentrating rows in one task.
+    Sets are cut into blocks, and equal ones are counted together first. So a
+    set repeated on many pages (mirrors, directory pages) expands into pairs
+    once, and a page that names very many entities is spread over tasks. The
+    pair counts are then summed with map-side partial aggregation, which keeps
+    hot pairs from concentrating rows in one task.
     """
-    sets = (
-        entity_sets.filter(F.col("n_entities") >= 2)
-        .groupBy("entities")
-        .agg(F.count(F.lit(1)).alias("docs"))
-    )
-    pairs = entity_pairs(sets, keep=("docs",))
+    blocks = set_blocks(entity_sets.filter(F.col("n_entities") >= 2))
+    counted = blocks.groupBy("first", "second").agg(F.count(F.lit(1)).alias("docs"))
+    pairs = block_pairs(counted, keep=("docs",))
     edges = pairs.groupBy("src", "dst").agg(F.sum("docs").alias("doc_count"))
     return edges.select("src", "dst", "doc_count", (F.col("doc_count") * 2).alias("weight"))
 
