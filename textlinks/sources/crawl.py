@@ -130,20 +130,54 @@ def irregular_segments(records: DataFrame) -> DataFrame:
     return records.filter((text != "") & ~text.startswith(RECORD_MARKER)).select("segment").distinct()
 
 
-def join_split_markers(rows: DataFrame) -> DataFrame:
+def with_surroundings(parts: DataFrame, place: list[str], reach: int) -> DataFrame:
+    """Add to each part of a text the characters next to it: before and after.
+
+    ``place`` names the columns that tell where a part lies, from the text's own
+    key down to the number within the innermost block. A part has its first and
+    last ``reach`` characters as head and tail, and is not empty. Neighbours are
+    read within a block; across blocks, from the heads and tails of whole blocks.
+    """
+    *outer, number = place
+    order = Window.partitionBy(*outer).orderBy(number)
+    join = lambda ends, first, last: F.array_join(F.collect_list(ends).over(order.rowsBetween(first, last)), "")
+    seen = parts.select("*", join("tail", -reach, -1).alias("_before"), join("head", 1, reach).alias("_after"))
+    before, after = F.col("_before"), F.col("_after")
+    if len(outer) > 1:
+        listed = F.sort_array(F.collect_list(F.struct(number, "head", "tail")))
+        ends = parts.groupBy(*outer).agg(listed.alias("parts")).select(
+            *outer,
+            F.left(F.array_join(F.slice("parts.head", 1, reach), ""), F.lit(reach)).alias("head"),
+            F.right(F.array_join(F.slice("parts.tail", -F.least(F.size("parts"), F.lit(reach)), F.lit(reach)), ""), F.lit(reach)).alias("tail"),
+        )
+        around = with_surroundings(ends, outer, reach).select(*outer, F.col("before").alias("_outer_before"), F.col("after").alias("_outer_after"))
+        seen = seen.join(around, outer)
+        before, after = F.concat("_outer_before", before), F.concat(after, "_outer_after")
+    return seen.select(*parts.columns, F.right(before, F.lit(reach)).alias("before"), F.left(after, F.lit(reach)).alias("after"))
+
+
+def join_split_markers(rows: DataFrame, block_rows: int = BLOCK_ROWS, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """Move each marker that lies across rows into the row where it ends.
 
     Every row is seen with as many characters of its neighbours as a marker
     can reach into. Markers are overwritten there by as many placeholders
     (code points that no text may contain), of which the row keeps its own.
+    A task holds one block of a file's rows; of other blocks it sees the edges.
     """
     reach = len(RECORD_MARKER) - 1
     inside, last = "\ufdd0", "\ufdd1"
-    text, order = F.col("content"), Window.partitionBy("segment").orderBy("record_no")
-    near = lambda part, first, end: F.array_join(F.collect_list(part).over(order.rowsBetween(first, end)), "")
-    before = F.right(near(F.right(text, F.lit(reach)), -reach, -1), F.lit(reach))
-    after = F.left(near(F.left(text, F.lit(reach)), 1, reach), F.lit(reach))
-    seen = rows.filter(text != "").select("*", before.alias("before"), after.alias("after"))
+    text = F.col("content")
+    block = F.floor(F.col("record_no") / F.lit(block_rows))
+    parts = rows.filter(text != "").select(
+        "segment",
+        F.floor(block / F.lit(group_blocks)).alias("group"),
+        block.alias("block"),
+        "record_no",
+        "content",
+        F.left(text, F.lit(reach)).alias("head"),
+        F.right(text, F.lit(reach)).alias("tail"),
+    )
+    seen = with_surroundings(parts, ["segment", "group", "block", "record_no"], reach)
     marked = F.replace(F.concat("before", "content", "after"), F.lit(RECORD_MARKER), F.lit(inside * reach + last))
     own = F.substr(marked, F.length("before") + 1, F.length("content"))
     whole = F.replace(F.replace(own, F.lit(inside), F.lit("")), F.lit(last), F.lit(RECORD_MARKER))
@@ -213,7 +247,7 @@ def record_pieces(
     )
     irregular = staged(irregular_segments(rows), "irregular-segments")
     if not irregular.isEmpty():
-        joined = staged(join_split_markers(rows.join(irregular, "segment", "left_semi")), "joined-markers")
+        joined = staged(join_split_markers(rows.join(irregular, "segment", "left_semi"), block_rows, group_blocks), "joined-markers")
         whole = _number_pieces(joined, block_rows, group_blocks, None)
         if shorten:
             whole = whole.withColumn("text", shorten(F.col("text")))
