@@ -48,30 +48,25 @@ def match_dictionary(pieces: DataFrame, dictionary: DataFrame) -> DataFrame:
     return hits.select("segment", "piece_no", "entity").distinct()
 
 
-def mention_terms(tokens, max_words: int = MAX_WORDS):
-    """Single tokens plus runs of 2..``max_words`` consecutive tokens joined by spaces.
+def multiword_entity_mentions(pieces: DataFrame, dictionary: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """As :func:`match_dictionary`, also matching names of up to ``max_words`` words.
 
-    Each longer run is built from the previous one with one element-wise
-    ``zip_with``, so the cost is linear in the number of tokens.
+    Each token is looked up among the first words of names. Only where one can
+    begin a name are the following tokens compared, so no runs of words are built.
     """
-    grams = [tokens]
-    run = tokens
-    for n in range(2, max_words + 1):
-        later = F.slice(tokens, n, F.greatest(F.size(tokens), F.lit(1)))
-        # zip_with pads the shorter side with NULL, and concat of a NULL is NULL.
-        run = F.zip_with(run, later, lambda a, b: F.concat(a, F.lit(" "), b))
-        grams.append(F.filter(run, lambda g: g.isNotNull()))
-    return F.concat(*grams)
-
-
-def multiword_entity_mentions(pieces: DataFrame, dictionary: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """As :func:`match_dictionary`, also matching names of up to ``max_words`` words."""
-    # Tokens are materialised as a column first so the n-gram lambdas read the
-    # array instead of re-splitting the text for every position.
+    word = [f"_word{i}" for i in range(max_words)]
+    # Tokens are a column first, so that the text is split once.
     tokens = pieces.select("segment", "piece_no", word_tokens(F.col("text")).alias("toks"))
-    terms = tokens.select("segment", "piece_no", F.explode(mention_terms(F.col("toks"), max_words)).alias("entity"))
-    hits = in_dictionary(terms, dictionary)
-    return hits.select("segment", "piece_no", "entity").distinct()
+    following = [F.slice("toks", i + 1, F.greatest(F.size("toks"), F.lit(1))).alias(w) for i, w in enumerate(word)]
+    runs = tokens.select("segment", "piece_no", F.inline(F.arrays_zip(*following)))
+    parts = F.split("entity", " ", -1)
+    names = dictionary.where(F.size(parts) <= max_words).select("entity", *[F.get(parts, F.lit(i)).alias(f"_name{i}") for i in range(max_words)])
+    firsts = names.select(F.col("_name0").alias("entity")).distinct()
+    begun = in_dictionary(runs.withColumnRenamed(word[0], "entity"), firsts).withColumnRenamed("entity", word[0])
+    same = F.col(word[0]) == F.col("_name0")
+    for i in range(1, max_words):
+        same &= F.col(f"_name{i}").isNull() | (F.col(word[i]) == F.col(f"_name{i}"))
+    return begun.join(small_side(names), same).select("segment", "piece_no", "entity").distinct()
 
 
 def document_mentions(
