@@ -67,6 +67,31 @@ def cooccurrence_edges(entity_sets: DataFrame) -> DataFrame:
     return edges.select("src", "dst", "doc_count", (F.col("doc_count") * 2).alias("weight"))
 
 
+def emerging_links(mentions: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and pair of entities, its documents against those of the ``days`` before.
+
+    Documents without a crawl day are left out. ``rise`` compares the pair's
+    share of all documents, so that a larger crawl is no rise; it is null for a
+    pair that none of the earlier days has. Returns day, src, dst, documents,
+    earlier and rise.
+    """
+    dated = mentions.where("day is not null").groupBy("doc_key").agg(
+        F.first("day").alias("day"), F.sort_array(F.collect_set("entity")).alias("entities")
+    )
+    dated = staged(dated, "dated-sets")
+    counted = set_blocks(dated, keep=("day",)).groupBy("day", "first", "second").agg(F.count("*").alias("docs"))
+    pairs = block_pairs(counted, ("day", "docs")).groupBy("day", "src", "dst").agg(F.sum("docs").alias("documents"))
+    before = Window.partitionBy("src", "dst").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    pairs = pairs.withColumn("earlier", F.coalesce(F.sum("documents").over(before), F.lit(0)))
+
+    totals = dated.groupBy("day").agg(F.count("*").alias("all_docs"))
+    ahead = totals.select(F.explode(F.sequence(F.lit(1), F.lit(days))).alias("later"), "day", "all_docs")
+    past = ahead.groupBy(F.date_add("day", F.col("later")).alias("day")).agg(F.sum("all_docs").alias("all_earlier"))
+    shares = pairs.join(small_side(totals.join(past, "day", "left")), "day")
+    rise = (F.col("documents") / F.col("all_docs")) / (F.col("earlier") / F.col("all_earlier"))
+    return shares.select("day", "src", "dst", "documents", "earlier", F.when(F.col("earlier") > 0, rise).alias("rise"))
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Forward neighbour list of every vertex that is a ``src`` of some edge."""
     return edges.groupBy("src").agg(F.sort_array(F.collect_set("dst")).alias("neighbors"))

@@ -449,3 +449,63 @@ SELECT e.src, e.dst, e.doc_count, a.documents AS src_documents, b.documents AS d
        CASE WHEN e.doc_count / n.n < 1
             THEN ln(n.n * e.doc_count / (a.documents * b.documents)) / (-ln(e.doc_count / n.n)) END AS npmi
 FROM edges e JOIN freq a ON a.entity = e.src JOIN freq b ON b.entity = e.dst, n"""
+
+
+# What the crawl says about places.
+EMERGING_LINKS = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+dated AS (SELECT DISTINCT doc_key, day FROM mentions WHERE day IS NOT NULL),
+pairs AS (SELECT day, src, dst, count(*) AS documents FROM doc_pairs JOIN dated USING (doc_key) GROUP BY ALL),
+counted AS (
+  SELECT p.day, p.src, p.dst, p.documents, CAST(coalesce(sum(e.documents), 0) AS BIGINT) AS earlier
+  FROM pairs p LEFT JOIN pairs e ON e.src = p.src AND e.dst = p.dst AND e.day BETWEEN p.day - 7 AND p.day - 1
+  GROUP BY ALL
+),
+totals AS (
+  SELECT d.day, (SELECT count(*) FROM dated x WHERE x.day = d.day) AS now,
+         (SELECT count(*) FROM dated x WHERE x.day BETWEEN d.day - 7 AND d.day - 1) AS past
+  FROM (SELECT DISTINCT day FROM dated) d
+)
+SELECT day, src, dst, documents, earlier,
+       CASE WHEN earlier > 0 THEN (documents / now) / (earlier / past) END AS rise
+FROM counted JOIN totals USING (day)"""
+
+_KM = """2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2)))"""
+
+RESOLVE_REPEATED_NAMES = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()}, {_GAZETTEER},
+located AS (
+  SELECT regexp_replace(city, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS entity, line_no, lat, lng
+  FROM gazetteer WHERE lat IS NOT NULL AND lng IS NOT NULL
+),
+candidates AS (SELECT *, count(*) OVER (PARTITION BY entity) AS n FROM located),
+named AS (SELECT DISTINCT doc_key, entity FROM mentions),
+meant AS (SELECT doc_key, c.* FROM named JOIN candidates c USING (entity)),
+means AS (
+  SELECT a.doc_key, a.entity, a.line_no, count(b.entity) AS places, avg({_KM}) AS mean_km
+  FROM meant a LEFT JOIN meant b ON a.doc_key = b.doc_key AND b.n = 1
+  WHERE a.n > 1 GROUP BY ALL
+),
+nearest AS (SELECT *, min(mean_km) OVER (PARTITION BY doc_key, entity) AS least FROM means)
+SELECT doc_key, entity, places, max(line_no) AS line_no, arg_max(mean_km, line_no) AS mean_km
+FROM nearest WHERE places = 0 OR mean_km <= least + 0.001 GROUP BY doc_key, entity, places"""
+
+PLACE_KEYWORDS = f"""WITH {_PIECES}, {_DICTIONARY}, {_mentions()},
+bodies AS (
+  SELECT DISTINCT sha256(text) AS doc_key, substr(text, strpos(text, {_CRLF2}) + 4) AS body
+  FROM hosted WHERE contains(host, '.au') AND strpos(text, {_CRLF2}) > 0
+),
+words AS (
+  SELECT DISTINCT doc_key, word FROM (SELECT doc_key, unnest({_TOKENS.format(src='body')}) AS word FROM bodies)
+  WHERE doc_key IN (SELECT doc_key FROM sets) AND word NOT IN (SELECT entity FROM dictionary)
+),
+named AS (SELECT DISTINCT doc_key, entity FROM mentions),
+pages AS (SELECT entity, count(*) AS p FROM named GROUP BY entity),
+totals AS (SELECT word, count(*) AS w FROM words GROUP BY word),
+shared AS (SELECT entity, word, count(*) AS documents FROM named JOIN words USING (doc_key) GROUP BY ALL),
+scored AS (
+  SELECT entity, word, documents, documents * ln(documents * (SELECT count(*) FROM sets) / (p * w)) AS score
+  FROM shared JOIN pages USING (entity) JOIN totals USING (word)
+  WHERE documents * (SELECT count(*) FROM sets) > p * w
+)
+SELECT entity, word, documents, score FROM scored
+QUALIFY row_number() OVER (PARTITION BY entity ORDER BY round(score, 9) DESC, word) <= 10"""

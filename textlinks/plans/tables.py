@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, corpus, entities, graph, growth, layers, paths, quality, regions, search
+from ..operators import approx, corpus, entities, graph, growth, layers, paths, places, quality, regions, search
 from ..operators import separation_index as hubs
 from ..functions.joins import small_side
 from ..functions.text import header_block, host_header
@@ -493,3 +493,32 @@ def cooccurrence_pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.cooccurrence_pmi(
         graph.cooccurrence_edges(sets), entities.entity_document_frequency(ments), n_docs
     )
+
+
+# What the crawl says about places.
+
+
+def emerging_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of places by day, against the week before."""
+    return graph.emerging_links(mentions(spark, tables_dir))
+
+
+def host_home_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region that each web site writes about most."""
+    return regions.host_home_regions(mentions(spark, tables_dir), vertex_region_assignment(spark, tables_dir))
+
+
+def unexpected_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl-graph edges against what population and distance explain."""
+    return places.unexpected_links(crawl_edges(spark, tables_dir), attributes(spark, tables_dir))
+
+
+def resolve_repeated_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which place each page means by a name that several share."""
+    return places.resolve_repeated_names(entities_per_document(spark, tables_dir), gazetteer_rows(spark, tables_dir))
+
+
+def place_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that mark pages about each place."""
+    names = dictionary(spark, tables_dir)
+    return places.place_keywords(piece_texts(spark, tables_dir), entities_per_document(spark, tables_dir), names)
