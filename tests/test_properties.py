@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import tempfile
 
 from hypothesis import HealthCheck, given, settings
@@ -100,7 +101,7 @@ def test_record_cutting_equals_plain_split(spark, rows):
         text = "".join(ordered)
         expected |= {(seg, i, p) for i, p in enumerate(text.split("WARC/1.0"))}
     df = spark.createDataFrame(delivered, "segment string, record_no int, content string")
-    got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4).collect()}
+    got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4, group_blocks=2).collect()}
     assert got == expected
     short = crawl.record_pieces(df, block_rows=4, shorten=lambda text: F.left(text, F.lit(2)))
     assert {tuple(r) for r in short.collect()} == {(s, i, p[:2]) for s, i, p in expected}
@@ -113,6 +114,38 @@ def test_marker_split_across_rows(spark):
     assert sorted(tuple(r) for r in crawl.record_pieces(df).collect()) == [("s1", 0, "a"), ("s1", 1, "b")]
 
 
+def test_markers_spread_over_many_blocks(spark):
+    """Rows of one character each: every marker lies across several blocks and groups."""
+    text = "xWARC/1.0WARC/1.0yWARC/1.WARC/1.0"
+    rows = spark.createDataFrame([("s1", 2 * i, c) for i, c in enumerate(text)], "segment string, record_no int, content string")
+    got = sorted(tuple(r) for r in crawl.record_pieces(rows, block_rows=4, group_blocks=2).collect())
+    assert got == [("s1", i, piece) for i, piece in enumerate(text.split("WARC/1.0"))]
+
+
+def test_many_generated_files_are_cut_like_plain_text(spark):
+    """Made-up files with gaps, empty rows and markers in pieces, all cut in one run."""
+    draw = random.Random(7)
+    parts = ["WARC/1.0", "WARC/1.", "WARC", "/1.0", "0", "W", "a", "b c", "", ""]
+    rows = [
+        (f"s{i:03}", number, "".join(draw.choices(parts, k=draw.randint(0, 3))))
+        for i in range(200)
+        for number in sorted(draw.sample(range(40), draw.randint(1, 25)))
+    ]
+    files = {}
+    for segment, _, text in rows:
+        files[segment] = files.get(segment, "") + text
+    df = spark.createDataFrame(rows, "segment string, record_no int, content string")
+    got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4, group_blocks=2).collect()}
+    assert got == {(s, i, p) for s, text in files.items() for i, p in enumerate(text.split("WARC/1.0"))}
+
+
+def test_rows_are_ordered_within_blocks_only(spark):
+    rows = spark.createDataFrame([("s1", 0, "a")], "segment string, record_no int, content string")
+    plan = crawl.join_split_markers(rows)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "record_no#" in line]
+    assert windows and all("windowspecdefinition(segment#" in w and "block#" in w for w in windows)
+
+
 def test_multiword_mentions_include_single_word_matches(spark):
     d = tables_dir("odd")
     pieces = tables.pieces(spark, d)
