@@ -7,8 +7,6 @@ import os
 import random
 import tempfile
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from textlinks.operators import corpus, entities, graph
@@ -76,39 +74,6 @@ def test_graph_job_over_gzip_files_matches_table(spark):
     assert sorted(run.edges.collect()) == sorted(tables.cooccurrence_edges(spark, d).collect())
 
 
-# Made-up crawl rows: short texts with markers at the start, inside, or missing.
-fragments = st.sampled_from(["WARC/1.0", "a", "b c", "\r\n", "WARC/1.", "0", "x WARC/1.0 y"])
-row_text = st.lists(fragments, min_size=0, max_size=5).map("".join)
-row_lists = st.lists(
-    st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 12), row_text), min_size=1, max_size=25
-)
-
-
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=row_lists)
-def test_record_cutting_equals_plain_split(spark, rows):
-    # Copies of a record must be equal, so keep the first text per key and
-    # deliver some keys twice.
-    first = {}
-    for seg, rec, text in rows:
-        first.setdefault((seg, rec), text)
-    delivered = [(s, r, t) for (s, r), t in first.items()] + [
-        (s, r, t) for (s, r), t in list(first.items())[::3]
-    ]
-    expected = set()
-    for seg in {s for s, _, _ in delivered}:
-        ordered = [t for _, _, t in sorted((x for x in delivered if x[0] == seg), key=lambda x: x[1])]
-        text = "".join(ordered)
-        expected |= {(seg, i, p) for i, p in enumerate(text.split("WARC/1.0"))}
-    df = spark.createDataFrame(delivered, "segment string, record_no int, content string")
-    got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4, group_blocks=2).collect()}
-    assert got == expected
-    short = crawl.record_pieces(df, block_rows=4, shorten=lambda text: F.left(text, F.lit(2)))
-    assert {tuple(r) for r in short.collect()} == {(s, i, p[:2]) for s, i, p in expected}
-    texts = sorted(tuple(r) for r in crawl.piece_texts(df).collect())
-    assert texts == sorted((segment, text) for segment, _, text in expected)
-
-
 def test_marker_split_across_rows(spark):
     df = spark.createDataFrame([("s1", 0, "aWARC/1."), ("s1", 1, "0b")], "segment string, record_no int, content string")
     assert sorted(tuple(r) for r in crawl.record_pieces(df).collect()) == [("s1", 0, "a"), ("s1", 1, "b")]
@@ -131,12 +96,18 @@ def test_many_generated_files_are_cut_like_plain_text(spark):
         for i in range(200)
         for number in sorted(draw.sample(range(40), draw.randint(1, 25)))
     ]
+    # Every third row is delivered twice, and counts twice.
+    rows = sorted(rows + rows[::3])
     files = {}
     for segment, _, text in rows:
         files[segment] = files.get(segment, "") + text
+    want = {(s, i, p) for s, text in files.items() for i, p in enumerate(text.split("WARC/1.0"))}
     df = spark.createDataFrame(rows, "segment string, record_no int, content string")
     got = {tuple(r) for r in crawl.record_pieces(df, block_rows=4, group_blocks=2).collect()}
-    assert got == {(s, i, p) for s, text in files.items() for i, p in enumerate(text.split("WARC/1.0"))}
+    assert got == want
+    short = crawl.record_pieces(df, block_rows=4, shorten=lambda text: F.left(text, F.lit(2)))
+    assert {tuple(r) for r in short.collect()} == {(s, i, p[:2]) for s, i, p in want}
+    assert sorted(tuple(r) for r in crawl.piece_texts(df).collect()) == sorted((s, p) for s, _, p in want)
 
 
 def test_rows_are_ordered_within_blocks_only(spark):

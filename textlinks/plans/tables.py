@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, corpus, entities, graph, growth, layers, paths, places, quality, regions, search
+from ..operators import approx, communities, corpus, entities, graph, growth, layers, paths, places, quality, regions, search
 from ..operators import separation_index as hubs
 from ..functions.joins import small_side
 from ..functions.text import header_block, host_header
@@ -513,6 +513,11 @@ def unexpected_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.unexpected_links(crawl_edges(spark, tables_dir), attributes(spark, tables_dir))
 
 
+def place_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the crawl graph in groups linked more within than between."""
+    return communities.communities(crawl_edges(spark, tables_dir))
+
+
 def resolve_repeated_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which place each page means by a name that several share."""
     return places.resolve_repeated_names(entities_per_document(spark, tables_dir), gazetteer_rows(spark, tables_dir))
