@@ -163,21 +163,20 @@ def join_split_markers(rows: DataFrame, block_rows: int = BLOCK_ROWS, group_bloc
     can reach into. Markers are overwritten there by as many placeholders
     (code points that no text may contain), of which the row keeps its own.
     A task holds one block of a file's rows; of other blocks it sees the edges.
+    Copies of a row become one row with the text of all, as a marker can also
+    lie across two copies, which then differ.
     """
     reach = len(RECORD_MARKER) - 1
     inside, last = "\ufdd0", "\ufdd1"
     text = F.col("content")
     block = F.floor(F.col("record_no") / F.lit(block_rows))
-    parts = rows.filter(text != "").select(
-        "segment",
-        F.floor(block / F.lit(group_blocks)).alias("group"),
-        block.alias("block"),
-        "record_no",
-        "content",
-        F.left(text, F.lit(reach)).alias("head"),
-        F.right(text, F.lit(reach)).alias("tail"),
-    )
-    seen = with_surroundings(parts, ["segment", "group", "block", "record_no"], reach)
+    place = ["segment", "group", "block", "record_no"]
+    placed = rows.filter(text != "").select("segment", F.floor(block / F.lit(group_blocks)).alias("group"), block.alias("block"), "record_no", "content")
+    # Grouped and ordered within the same partitions, so the text is shuffled once.
+    copies = placed.repartition(*place[:-1]).groupBy(*place).agg(F.first("content").alias("content"), F.count("*").cast("int").alias("copies"))
+    parts = copies.select(*place, F.repeat(text, F.col("copies")).alias("content"))
+    parts = parts.withColumns({"head": F.left(text, F.lit(reach)), "tail": F.right(text, F.lit(reach))})
+    seen = with_surroundings(parts, place, reach)
     marked = F.replace(F.concat("before", "content", "after"), F.lit(RECORD_MARKER), F.lit(inside * reach + last))
     own = F.substr(marked, F.length("before") + 1, F.length("content"))
     whole = F.replace(F.replace(own, F.lit(inside), F.lit("")), F.lit(last), F.lit(RECORD_MARKER))
