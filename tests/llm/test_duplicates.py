@@ -158,3 +158,12 @@ def test_runs_are_merged_until_one_is_left(spark, monkeypatch):
     assert len(got) == 60 and all(r["keep_id"] == (30 if r["doc_id"] % 7 == 2 else r["doc_id"] % 7) for r in got)
     assert all(r["group_size"] == len(range(r["doc_id"] % 7, 60, 7)) for r in got)
     assert [exact.merge_rounds(n) for n in (1, 2, 3, 20, 1000)] == [1, 1, 2, 5, 10]
+
+
+def test_dropping_exact_copies_does_not_sort_texts(spark):
+    rows = [(1, "same text"), (2, "same  text"), (3, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact.drop_exact_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Aggregate" not in plan

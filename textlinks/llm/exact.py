@@ -28,26 +28,27 @@ def merge_rounds(runs: int) -> int:
     return max(1, -(-(runs - 1).bit_length() // FAN_IN_BITS))
 
 
-def merge_runs(hashed: DataFrame) -> DataFrame:
-    """One row per digest: keep_id and group_size.
+def merge_runs(hashed: DataFrame, *also: str) -> DataFrame:
+    """One row per digest: keep_id, group_size and the columns ``also`` of the row that stays.
 
     Every partition is a run. Sorting and combining it before the exchange
     leaves one row per digest, however many copies it holds. Each round then
     merges sixteen neighbouring runs, and again keeps one row per digest: the
-    longest text, then the smallest id. Rounds go on until one run is left, so
-    no task ever receives more than sixteen rows of one digest.
+    longest text, then the smallest id, then the least of ``also``. Rounds go on
+    until one run is left, so no task ever receives more than sixteen rows of
+    one digest.
     """
     best, size = F.min("best").alias("best"), F.sum("size").alias("size")
     runs = hashed.select(
         "digest",
         F.spark_partition_id().alias("run"),
-        F.struct((-F.col("n_chars")).alias("shortness"), "doc_id").alias("best"),
+        F.struct((-F.col("n_chars")).alias("shortness"), "doc_id", *also).alias("best"),
         F.lit(1).cast("long").alias("size"),
     )
     last = runs.agg(F.max("run")).first()[0] or 0
     for _ in range(merge_rounds(last + 1)):
         runs = runs.withColumn("run", F.shiftright("run", FAN_IN_BITS)).groupBy("digest", "run").agg(best, size)
-    return runs.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"))
+    return runs.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"), *[f"best.{c}" for c in also])
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -77,8 +78,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     It is the row that ``exact_duplicates`` names; if several rows of a text
     have that doc_id, the longest of them. Different texts may share an id.
     """
-    merged = staged(merge_runs(staged(digests(docs), "digests")), "merged-digests").select(F.col("digest").alias("text_digest"), "keep_id")
-    rows = digests(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    named = (F.col("digest") == F.col("text_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    found = rows.join(merged, named, "left_semi").groupBy("digest").agg(F.max_by("row", "n_chars").alias("row"))
-    return found.select("row.*")
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    # Keys depend on how the rows are split, so they are fixed once.
+    keyed = staged(digests(docs, F.monotonically_increasing_id().alias("key"), row), "keyed-documents")
+    kept = staged(merge_runs(keyed.drop("row"), "key").select("key"), "kept-keys")
+    # Hashing the keys spares sorting whole texts.
+    return keyed.join(kept.hint("shuffle_hash"), "key", "left_semi").select("row.*")

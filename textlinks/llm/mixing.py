@@ -154,4 +154,4 @@ def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
     keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-documents")
     copies = mix_sources(keyed.select(F.col("key").alias("doc_id"), "row.text", "row.source"), **options)
     copies = copies.where("copies > 0").select(F.col("doc_id").alias("key"), F.sequence(F.lit(1), F.col("copies")).alias("each"))
-    return keyed.join(copies, "key").select("row", F.explode("each")).select("row.*")
+    return keyed.join(copies.hint("shuffle_hash"), "key").select("row", F.explode("each")).select("row.*")

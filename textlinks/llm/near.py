@@ -23,6 +23,8 @@ BANDS, ROWS = 32, 4
 SIZE = BANDS * ROWS
 # Sets compared with each other at once.
 BLOCK_SETS = 1024
+# Sets of a band up to which its pairs are simply listed.
+FEW_SETS = 8
 
 EMPTY = np.uint64(2**64 - 1)
 FOLDED = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
@@ -152,23 +154,30 @@ def links_in_block(rows: pd.DataFrame) -> pd.DataFrame:
 def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that still meet in a band.
 
-    Every set is compared with all others of its band, in pairs of blocks of
-    bounded size, and only links leave a block. Sets are compared there by the
-    upper half of each hash; what is found is confirmed on full sets.
+    Every set is compared with all others of its band. Most bands have only a
+    few sets, whose pairs are listed, each once for all bands. The sets of
+    others meet in pairs of blocks of bounded size, and only links leave a
+    block. Sets are compared there by the upper half of each hash. What is
+    found either way is confirmed on full sets.
     """
     known = components.select(F.col("vertex").alias("id"), "component")
-    now = members.select("band", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    now = members.select("band", "id", "size").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     now = staged(now, "band-components")
     open_bands = now.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
     blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("long")
+    open_bands = staged(open_bands.where("least < most").select("band", "n", blocks.alias("blocks")), "open-bands")
+    few = now.join(open_bands.where(F.col("n") <= FEW_SETS), "band").groupBy("band").agg(F.collect_list(F.struct("id", "size", "component")).alias("sets"))
+    pairs = few.select("sets", F.explode("sets").alias("a")).select("a", F.explode("sets").alias("b"))
+    pairs = pairs.where("a.id < b.id and a.component != b.component").where(similar(F.col("a.size"), F.col("b.size")))
     placed = (
-        now.join(staged(open_bands.where("least < most").select("band", blocks.alias("blocks")), "open-bands"), "band")
+        now.join(open_bands.where(F.col("n") > FEW_SETS), "band")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component")
     )
     short = sets.select("id", F.size("shingles").alias("size"), F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("shingles"))
     found = placed.join(short, "id").groupBy("band", "low", "high").applyInPandas(links_in_block, "a long, b long")
+    found = found.unionByName(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
     return confirmed(staged(found.distinct(), "late-pairs"), sets)
 
 
@@ -230,4 +239,4 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     group = [F.when(~by_id, F.col("component_id")).alias("component"), F.when(by_id, F.col("doc_id")).alias("wordless")]
     least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
     kept = groups.groupBy(*group).agg(least.alias("least")).select(F.col("least.key").alias("key"))
-    return keyed.join(staged(kept, "kept-keys"), "key", "left_semi").select("row.*")
+    return keyed.join(staged(kept, "kept-keys").hint("shuffle_hash"), "key", "left_semi").select("row.*")

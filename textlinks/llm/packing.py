@@ -43,9 +43,13 @@ def power_of_two_sequences(docs: DataFrame, vocabulary: str | None = None, longe
         encoder = load(path)
         names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         rows, held = [], 0
+        last, ids = None, None
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(encoder, text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                text = text.as_py() or ""
+                # Copies that a mix takes of a document follow each other.
+                if text != last:
+                    last, ids = text, np.append(encode(encoder, text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), longest):
                     rows.append((doc_id, start, length, len(ids), ids[start : start + length].tobytes()))

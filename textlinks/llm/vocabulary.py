@@ -11,10 +11,12 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Possessive repeats find the same pieces without keeping places to go back to.
+SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -42,6 +44,6 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
     """Ids of the whole text; special strings in it become their own token."""
-    return encoder.encode(text, allowed_special="all", disallowed_special=())
+    return encoder.encode_to_numpy(text, allowed_special="all", disallowed_special=())
