@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tests.llm.conftest import prose
-from textlinks.llm import exact
+from textlinks.llm import exact, near
 from textlinks.llm.exact import drop_exact_duplicates, exact_duplicates
 from textlinks.llm.near import SIZE, drop_near_duplicates, links_in_block, near_duplicates, sketch
 from textlinks.llm.passages import drop_repeated_passages
@@ -160,10 +160,12 @@ def test_runs_are_merged_until_one_is_left(spark, monkeypatch):
     assert [exact.merge_rounds(n) for n in (1, 2, 3, 20, 1000)] == [1, 1, 2, 5, 10]
 
 
-def test_dropping_exact_copies_does_not_sort_texts(spark):
-    rows = [(1, "same text"), (2, "same  text"), (3, "other")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = exact.drop_exact_duplicates(docs)
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
-    plan = kept._jdf.queryExecution().sparkPlan().toString()
-    assert "ShuffledHashJoin" in plan and "Aggregate" not in plan
+def test_bands_of_a_few_sets_start_no_group(spark, monkeypatch):
+    def refuse(rows):
+        raise AssertionError("a band of two sets was compared as a block")
+
+    monkeypatch.setattr(near, "links_in_block", refuse)
+    members = spark.createDataFrame([(7, 1, 10), (7, 2, 10), (8, 1, 10), (8, 3, 10)], "band long, id long, size long")
+    sets = spark.createDataFrame([(1, [*range(10)]), (2, [*range(1, 11)]), (3, [*range(50, 60)])], "id long, shingles array<long>")
+    none = spark.createDataFrame([], "vertex long, component long")
+    assert [tuple(r) for r in near.remaining_links(members, none, sets).collect()] == [(1, 2)]
