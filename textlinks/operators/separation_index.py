@@ -51,19 +51,21 @@ def search_hubs(hubs: DataFrame, links: DataFrame, labels: DataFrame | None) ->
     """Distances of a batch of hubs, in both directions, level by level.
 
     A vertex is not followed further where earlier hubs already give a path
-    that is no longer.
+    that is no longer. Later levels would find it needless again, so every pair
+    of a hub and a vertex is looked up once only.
     """
     ident = ["side", "hub", "vertex"]
     level = staged(hubs.withColumn("hops", F.lit(0)), "hub-level")
-    reached, hops = level, 0
+    reached, seen, hops = level, level, 0
     while True:
         hops += 1
         step = level.join(links, ["side", "vertex"]).select("side", "hub", "degree", F.col("next").alias("vertex")).distinct()
-        step = step.join(reached.select(*ident), ident, "left_anti").withColumn("hops", F.lit(hops))
+        step = step.join(seen.select(*ident), ident, "left_anti").withColumn("hops", F.lit(hops))
+        level = step = staged(step, "hub-level")
+        seen = seen.unionByName(step)
         if labels is not None:
             known = through(step, labels).where(F.col("via_hops") <= F.col("hops")).select(*ident).distinct()
-            step = step.join(known, ident, "left_anti")
-        level = staged(step, "hub-level")
+            level = staged(step.join(known, ident, "left_anti"), "hub-level")
         if level.isEmpty():
             return reached
         reached = reached.unionByName(level)
