@@ -27,6 +27,17 @@ def test_large_dictionaries_shuffle_only_likely_matches(spark, no_broadcast):
     assert entities.in_dictionary(rows, empty).count() == 0 and entities.in_dictionary(rows.where("false"), names).count() == 0
 
 
+def test_a_prepared_dictionary_finds_the_same_rows(spark, request):
+    rows = spark.range(3000).select(F.when(F.col("id") > 0, F.concat(F.lit("w"), "id")).alias("entity"), "id")
+    names = rows.where("id % 7 = 0").select("entity").union(spark.createDataFrame([("w7",), ("other",)], "entity string"))
+    small = entities.dictionary_lookup(names)
+    none = entities.dictionary_lookup(names.where("false"))
+    request.getfixturevalue("no_broadcast")
+    for found in [small, entities.dictionary_lookup(names)]:
+        assert sorted(r["id"] for r in entities.in_dictionary(rows, found).collect()) == list(range(7, 3000, 7))
+    assert entities.in_dictionary(rows, none).count() == 0
+
+
 def test_matches_do_not_depend_on_the_broadcast_limit(spark, no_broadcast):
     pieces = spark.createDataFrame([("s", i, f"Alba, brel {i} x{i}") for i in range(50)], "segment string, piece_no long, text string")
     names = spark.createDataFrame([("alba",), ("x7",), ("x7",), ("none",), (None,)], "entity string")
